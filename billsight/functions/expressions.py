@@ -47,7 +47,7 @@ def trimmed_or_null(c: str | Column) -> Column:
 def strict_iso_date(c: str | Column) -> Column:
     """Parse yyyy-MM-dd into a date; anything else, or a day that does not exist, is NULL."""
     c = col_of(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def as_double(c: str | Column) -> Column:
