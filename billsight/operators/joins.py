@@ -5,22 +5,117 @@ exactly, NULLs never matching. An area with m activities and n bills gives
 m x n pairs, so pairs are only materialised by the row-level reports;
 aggregates are taken before the join (see ``operators.aggregates``).
 
-The busiest area can hold a large share of both tables. The pair join is a
-plain equi-join so that adaptive execution can split the skewed partition
-(``spark.sql.adaptive.skewJoin.enabled``); the semi-join first reduces the
-bill side to its distinct areas, which map-side aggregation makes immune to
-skew.
+The busiest area can hold a large share of both tables, and its pairs grow
+with the product of its rows: inputs small enough to pass any skew check can
+still yield most of the output in one task. The pair join therefore measures
+each side per area first (map-side combined, one row per area). A side of
+measured small size is broadcast, and the other side is spread round-robin
+over as many tasks as the pair count needs. Otherwise the areas whose pair
+count exceeds a per-task target are salted: the larger side of such an area is split into buckets by a hash
+of its row id, and the smaller side is replicated once per bucket. Every
+pair is produced exactly once and no task produces much more than the
+target. The semi-join first
+reduces the bill side to its distinct areas, which map-side aggregation
+makes immune to skew.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Pairs one join task should produce at most, for the salted pair join.
+PAIRS_PER_TASK = 2_000_000
 
-def join_area(activities: DataFrame, bills: DataFrame) -> DataFrame:
-    """Inner equi-join on area; keeps every pair, duplicates included."""
-    return activities.join(bills, activities["Area_Cd"] == bills["AREA"], "inner")
+# A join side measured below this many bytes is broadcast; the other side then
+# stays split by its input files, so a hot area cannot load one task.
+BROADCAST_BYTES = 32 * 1024 * 1024
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    """Estimated in-memory size of a row: string lengths plus 8 bytes per other value."""
+    size = F.lit(0)
+    for name, dtype in df.dtypes:
+        if dtype == "string":
+            size = size + F.coalesce(F.length(F.col(name)), F.lit(0))
+        else:
+            size = size + F.lit(8)
+    return size
+
+
+def area_fanout(activities: DataFrame, bills: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """Per area: rows and bytes on each side, and the number of buckets its pairs need."""
+    m = activities.where(F.col("Area_Cd").isNotNull()).groupBy(F.col("Area_Cd").alias("_area")).agg(
+        F.count(F.lit(1)).alias("_m"), F.sum(_row_bytes(activities)).alias("_bytes_a")
+    )
+    n = bills.where(F.col("AREA").isNotNull()).groupBy(F.col("AREA").alias("_area")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(_row_bytes(bills)).alias("_bytes_b")
+    )
+    pairs = F.col("_m") * F.col("_n")
+    return m.join(n, "_area").select(
+        "_area",
+        "_m",
+        "_n",
+        "_bytes_a",
+        "_bytes_b",
+        F.greatest(F.lit(1), F.ceil(pairs / F.lit(pairs_per_task))).cast("int").alias("_buckets"),
+        (F.col("_n") >= F.col("_m")).alias("_split_bills"),
+    )
+
+
+def _salted(df: DataFrame, key: str, row_id: str, fanout: DataFrame, split_when: bool, bucket_name: str) -> DataFrame:
+    """Attach a bucket: hashed when this side is split, every bucket when it is replicated."""
+    tagged = df.join(fanout.select("_area", "_buckets", "_split_bills"), F.col(key) == F.col("_area"), "inner")
+    split = F.col("_split_bills") == F.lit(split_when)
+    hashed = F.array(F.pmod(F.xxhash64(F.col(row_id)), F.col("_buckets")).cast("int"))
+    every = F.sequence(F.lit(0), F.col("_buckets") - F.lit(1))
+    bucket = F.explode(F.when(F.col("_buckets") == F.lit(1), F.array(F.lit(0))).when(split, hashed).otherwise(every))
+    return tagged.select(*df.columns, bucket.alias(bucket_name))
+
+
+def join_area(
+    activities: DataFrame,
+    bills: DataFrame,
+    pairs_per_task: int = PAIRS_PER_TASK,
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """Inner equi-join on area; keeps every pair, duplicates included.
+
+    One small job measures both sides per area (bytes, rows, pairs). A side
+    measured below ``broadcast_bytes`` is broadcast; otherwise, if some area
+    would give one task more than ``pairs_per_task`` pairs, the join is
+    salted; otherwise it is a plain shuffle join. The result holds the
+    activity columns, then the bill columns, by name.
+    """
+    fanout = area_fanout(activities, bills, pairs_per_task)
+    stats = fanout.agg(
+        F.coalesce(F.sum("_bytes_a"), F.lit(0)).alias("a"),
+        F.coalesce(F.sum("_bytes_b"), F.lit(0)).alias("b"),
+        F.coalesce(F.max("_buckets"), F.lit(1)).alias("buckets"),
+        F.coalesce(F.sum("_buckets"), F.lit(0)).alias("tasks"),
+        F.coalesce(F.sum(F.col("_m") * F.col("_n")), F.lit(0)).alias("pairs"),
+    ).first()
+    on = F.col("Area_Cd") == F.col("AREA")
+    # The join's partition count follows its output, not its input: a small
+    # input can make most of the pairs, and adaptive execution would merge
+    # partitions whose inputs are small, so the count is set explicitly.
+    shuffle_default = int(activities.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    parts = max(shuffle_default, int(stats["tasks"]))
+    spread = stats["pairs"] > pairs_per_task
+    if stats["a"] <= broadcast_bytes and stats["a"] <= stats["b"]:
+        probe = bills.repartition(parts) if spread else bills
+        return F.broadcast(activities).join(probe, on, "inner").select(*activities.columns, *bills.columns)
+    if stats["b"] <= broadcast_bytes:
+        probe = activities.repartition(parts) if spread else activities
+        return probe.join(F.broadcast(bills), on, "inner").select(*activities.columns, *bills.columns)
+    if stats["buckets"] <= 1:
+        acts = activities.repartition(parts, "Area_Cd")
+        bls = bills.repartition(parts, "AREA")
+        return acts.join(bls, on, "inner").select(*activities.columns, *bills.columns)
+    acts = _salted(activities, "Area_Cd", "activity_id", fanout, False, "_bucket_a").repartition(parts, "Area_Cd", "_bucket_a")
+    bls = _salted(bills, "AREA", "bill_id", fanout, True, "_bucket_b").repartition(parts, "AREA", "_bucket_b")
+    salted_on = on & (F.col("_bucket_a") == F.col("_bucket_b"))
+    return acts.join(bls, salted_on, "inner").select(*activities.columns, *bills.columns)
 
 
 def billed_areas(bills: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def join_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every activity paired with every bill of its area, over both whole tables."""
     acts, bills = _tables(spark, data_dir)
-    return join_area(acts, bills).select("activity_id", "bill_id", "Area_Cd")
+    pairs = join_area(acts.select("activity_id", "Area_Cd"), bills.select("bill_id", "AREA"))
+    return pairs.select("activity_id", "bill_id", "Area_Cd")
 
 
 def chart_join_rows(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, region: str = "R102") -> DataFrame:
@@ -78,7 +79,8 @@ def detail_rows(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH,
 
 def detail_display(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, subzone: str = DEFAULT_SUBZONE) -> DataFrame:
     """The detail report as the 41 labelled text cells users see."""
-    return ops.detail_display(detail_rows(spark, data_dir, month, subzone))
+    acts, bills = _tables(spark, data_dir)
+    return ops.display_pairs(acts, bills, _filters(month, subzone))
 
 
 def detail_columns(
@@ -96,7 +98,8 @@ def detail_search(
     spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, subzone: str = DEFAULT_SUBZONE, text: str = DEFAULT_SEARCH
 ) -> DataFrame:
     """Detail rows whose display cells contain the text, case ignored."""
-    return ops.search_display(detail_display(spark, data_dir, month, subzone), text)
+    acts, bills = _tables(spark, data_dir)
+    return ops.display_pairs(acts, bills, _filters(month, subzone), text)
 
 
 def search_count(

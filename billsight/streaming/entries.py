@@ -1,90 +1,79 @@
 """Streaming intake of data-entry form submissions into the activity table.
 
 Submissions arrive as Parquet files in a landing folder, in submitted_at
-order. Each micro-batch trims the form fields; a stateful step keyed by
-``client_token`` passes on the first submission of each form (the earliest
-in the batch, ties to the smallest entry_id) and drops later resubmissions.
-Resubmissions arrive within an hour of the first, so a token's state is
-dropped once the watermark passes its first submission by an hour.
-
-Each batch's forms are appended with the same keyed, idempotent appends as
-the batch job: accepted forms to the activity table, invalid ones to the
-quarantine. Progress and state live in the checkpoint folder, so a restart
-resumes where the last committed batch ended, and a replayed batch finds its
-ids already written.
+order. Each micro-batch conforms its submissions and keeps, per
+``client_token``, the earliest one (ties to the smallest entry_id) with a
+``min`` over a struct. Tokens already taken by an earlier micro-batch are
+dropped: they are recorded in a tokens table partitioned by the month of
+their first submission, and since resubmissions arrive within an hour of the
+first, only the partitions covering that last hour are read.
+
+Accepted forms are appended to the activity table and invalid ones to the
+quarantine, each keyed on its id, and the tokens are recorded last. Every
+write skips what is already there, so a micro-batch replayed after a failure
+writes nothing twice, and the stream's checkpoint folder carries its
+progress across stops and restarts. All of it runs on the JVM.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from billsight.operators.entries import as_activities, rejection_reason, trimmed_fields
-from billsight.schema import ENTRIES, FORM_FIELDS
+from billsight.operators.entries import as_activities, forms
+from billsight.schema import ENTRIES
 from billsight.sources.activities_table import append_new_ids
+from billsight.sources.bills_table import read_table
 
-# The stateful functions run in Python workers; shipping them by value means
-# executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-RESUBMISSION_WINDOW = "1 hour"
-_WINDOW_MS = 60 * 60 * 1000
+# Resubmissions of a form arrive within this long of its first submission.
+WINDOW_SECONDS = 3600
 
-FORM_ROW = T.StructType(
+TOKENS = T.StructType(
     [
         T.StructField("client_token", T.StringType()),
-        T.StructField("entry_id", T.LongType()),
-        T.StructField("submitted_at", T.TimestampType()),
-        *[T.StructField(name, T.StringType()) for name in FORM_FIELDS],
+        T.StructField("first_submitted_at", T.TimestampType()),
+        T.StructField("first_month", T.StringType()),
     ]
 )
-_STATE = T.StructType([T.StructField("first_ms", T.LongType())])
 
 
-def _first_submission(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        # The form was already passed on; later submissions are resubmissions.
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        candidate = pdf.sort_values(["submitted_at", "entry_id"], kind="stable").head(1)
-        if best is None or (candidate["submitted_at"].iloc[0], candidate["entry_id"].iloc[0]) < (
-            best["submitted_at"].iloc[0],
-            best["entry_id"].iloc[0],
-        ):
-            best = candidate
-    if best is None:
-        return
-    first_ms = int(pd.Timestamp(best["submitted_at"].iloc[0]).value // 1_000_000)
-    state.update((first_ms,))
-    state.setTimeoutTimestamp(first_ms + _WINDOW_MS)
-    yield best[FORM_ROW.fieldNames()]
+def recent_tokens(spark: SparkSession, tokens_path: str, since: Column) -> DataFrame | None:
+    """Tokens first submitted at or after ``since``, reading only their day partitions."""
+    tokens = read_table(spark, tokens_path, TOKENS)
+    if tokens is None:
+        return None
+    # A day of margin keeps the partition filter safe whatever the session time zone.
+    first_month = F.date_format(F.date_sub(F.to_date(since), 1), "yyyy-MM")
+    return tokens.where((F.col("first_month") >= first_month) & (F.col("first_submitted_at") >= since)).select(
+        "client_token"
+    )
 
 
-def first_submissions(entries_stream: DataFrame) -> DataFrame:
-    """One row per form: its first submission, trimmed."""
-    trimmed = trimmed_fields(entries_stream).withWatermark("submitted_at", RESUBMISSION_WINDOW)
-    return trimmed.groupBy("client_token").applyInPandasWithState(
-        _first_submission,
-        outputStructType=FORM_ROW,
-        stateStructType=_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
+def intake_batch(spark: SparkSession, batch: DataFrame, table_path: str, quarantine_path: str, tokens_path: str) -> None:
+    """Take one micro-batch of submissions into the activity table and quarantine."""
+    # The window start is a scalar subquery, evaluated once when the scan runs.
+    since = batch.select(F.min("submitted_at") - F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")).scalar()
+    batch_forms = forms(batch)
+    seen = recent_tokens(spark, tokens_path, since)
+    if seen is not None:
+        batch_forms = batch_forms.join(seen, "client_token", "left_anti")
+    batch_forms = batch_forms.persist()
+    try:
+        append_new_ids(spark, as_activities(batch_forms.where(F.col("reason").isNull())), table_path, "activity_id")
+        append_new_ids(spark, batch_forms.where(F.col("reason").isNotNull()), quarantine_path, "entry_id")
+        new_tokens = batch_forms.select(
+            "client_token",
+            F.col("submitted_at").alias("first_submitted_at"),
+            F.date_format("submitted_at", "yyyy-MM").alias("first_month"),
+        )
+        recorded = recent_tokens(spark, tokens_path, since)
+        if recorded is not None:
+            new_tokens = new_tokens.join(recorded, "client_token", "left_anti")
+        new_tokens.write.mode("append").partitionBy("first_month").parquet(tokens_path)
+    finally:
+        batch_forms.unpersist()
 
 
 def start_entry_intake(
@@ -92,6 +81,7 @@ def start_entry_intake(
     landing_dir: str,
     table_path: str,
     quarantine_path: str,
+    tokens_path: str,
     checkpoint_path: str,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
@@ -99,18 +89,13 @@ def start_entry_intake(
     reader = spark.readStream.schema(ENTRIES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    forms = first_submissions(reader.parquet(landing_dir)).withColumn("reason", rejection_reason())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            append_new_ids(spark, as_activities(batch.where("reason IS NULL")), table_path, "activity_id")
-            append_new_ids(spark, batch.where("reason IS NOT NULL"), quarantine_path, "entry_id")
-        finally:
-            batch.unpersist()
+        intake_batch(spark, batch, table_path, quarantine_path, tokens_path)
 
     return (
-        forms.writeStream.foreachBatch(write_batch)
+        reader.parquet(landing_dir)
+        .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_path)
         .start()
     )

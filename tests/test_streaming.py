@@ -46,9 +46,9 @@ def _rows(df, cols):
 
 def test_entry_stream_equals_batch_intake(spark, sf001, tmp_path):
     entries = read_entries(spark, sf001)
-    table, quarantine = str(tmp_path / "acts"), str(tmp_path / "quarantine")
+    table, quarantine, tokens = str(tmp_path / "acts"), str(tmp_path / "quarantine"), str(tmp_path / "tokens")
     landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
-    _feed(entries, "submitted_at", landing, lambda: start_entry_intake(spark, landing, table, quarantine, ckpt))
+    _feed(entries, "submitted_at", landing, lambda: start_entry_intake(spark, landing, table, quarantine, tokens, ckpt))
     got = spark.read.parquet(table)
     assert _rows(got, ACTIVITY_COLUMNS) == _rows(accepted_activities(entries), ACTIVITY_COLUMNS)
     assert _rows(spark.read.parquet(quarantine), ["entry_id", "reason"]) == _rows(quarantined_forms(entries), ["entry_id", "reason"])
