@@ -43,12 +43,18 @@ def _row_bytes(df: DataFrame) -> Column:
     return size
 
 
-def area_fanout(activities: DataFrame, bills: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+def area_fanout(
+    activities: DataFrame,
+    bills: DataFrame,
+    pairs_per_task: int = PAIRS_PER_TASK,
+    activity_key: str = "Area_Cd",
+    bill_key: str = "AREA",
+) -> DataFrame:
     """Per area: rows and bytes on each side, and the number of buckets its pairs need."""
-    m = activities.where(F.col("Area_Cd").isNotNull()).groupBy(F.col("Area_Cd").alias("_area")).agg(
+    m = activities.where(F.col(activity_key).isNotNull()).groupBy(F.col(activity_key).alias("_area")).agg(
         F.count(F.lit(1)).alias("_m"), F.sum(_row_bytes(activities)).alias("_bytes_a")
     )
-    n = bills.where(F.col("AREA").isNotNull()).groupBy(F.col("AREA").alias("_area")).agg(
+    n = bills.where(F.col(bill_key).isNotNull()).groupBy(F.col(bill_key).alias("_area")).agg(
         F.count(F.lit(1)).alias("_n"), F.sum(_row_bytes(bills)).alias("_bytes_b")
     )
     pairs = F.col("_m") * F.col("_n")
@@ -78,16 +84,21 @@ def join_area(
     bills: DataFrame,
     pairs_per_task: int = PAIRS_PER_TASK,
     broadcast_bytes: int = BROADCAST_BYTES,
+    activity_key: str = "Area_Cd",
+    bill_key: str = "AREA",
+    activity_id: str = "activity_id",
+    bill_id: str = "bill_id",
 ) -> DataFrame:
     """Inner equi-join on area; keeps every pair, duplicates included.
 
     One small job measures both sides per area (bytes, rows, pairs). A side
-    measured below ``broadcast_bytes`` is broadcast; otherwise, if some area
-    would give one task more than ``pairs_per_task`` pairs, the join is
-    salted; otherwise it is a plain shuffle join. The result holds the
-    activity columns, then the bill columns, by name.
+    measured below ``broadcast_bytes`` is broadcast and the other spread over
+    as many tasks as the pairs need; otherwise, if some area would give one
+    task more than ``pairs_per_task`` pairs, the join is salted; otherwise it
+    is a plain shuffle join. The result holds the activity columns, then the
+    bill columns, by name. Key and id columns may be renamed.
     """
-    fanout = area_fanout(activities, bills, pairs_per_task)
+    fanout = area_fanout(activities, bills, pairs_per_task, activity_key, bill_key)
     stats = fanout.agg(
         F.coalesce(F.sum("_bytes_a"), F.lit(0)).alias("a"),
         F.coalesce(F.sum("_bytes_b"), F.lit(0)).alias("b"),
@@ -95,7 +106,8 @@ def join_area(
         F.coalesce(F.sum("_buckets"), F.lit(0)).alias("tasks"),
         F.coalesce(F.sum(F.col("_m") * F.col("_n")), F.lit(0)).alias("pairs"),
     ).first()
-    on = F.col("Area_Cd") == F.col("AREA")
+    on = F.col(activity_key) == F.col(bill_key)
+    columns = [*activities.columns, *bills.columns]
     # The join's partition count follows its output, not its input: a small
     # input can make most of the pairs, and adaptive execution would merge
     # partitions whose inputs are small, so the count is set explicitly.
@@ -104,18 +116,20 @@ def join_area(
     spread = stats["pairs"] > pairs_per_task
     if stats["a"] <= broadcast_bytes and stats["a"] <= stats["b"]:
         probe = bills.repartition(parts) if spread else bills
-        return F.broadcast(activities).join(probe, on, "inner").select(*activities.columns, *bills.columns)
+        return F.broadcast(activities).join(probe, on, "inner").select(*columns)
     if stats["b"] <= broadcast_bytes:
         probe = activities.repartition(parts) if spread else activities
-        return probe.join(F.broadcast(bills), on, "inner").select(*activities.columns, *bills.columns)
+        return probe.join(F.broadcast(bills), on, "inner").select(*columns)
     if stats["buckets"] <= 1:
-        acts = activities.repartition(parts, "Area_Cd")
-        bls = bills.repartition(parts, "AREA")
-        return acts.join(bls, on, "inner").select(*activities.columns, *bills.columns)
-    acts = _salted(activities, "Area_Cd", "activity_id", fanout, False, "_bucket_a").repartition(parts, "Area_Cd", "_bucket_a")
-    bls = _salted(bills, "AREA", "bill_id", fanout, True, "_bucket_b").repartition(parts, "AREA", "_bucket_b")
+        acts = activities.repartition(parts, activity_key)
+        bls = bills.repartition(parts, bill_key)
+        return acts.join(bls, on, "inner").select(*columns)
+    acts = _salted(activities, activity_key, activity_id, fanout, False, "_bucket_a")
+    bls = _salted(bills, bill_key, bill_id, fanout, True, "_bucket_b")
+    acts = acts.repartition(parts, activity_key, "_bucket_a")
+    bls = bls.repartition(parts, bill_key, "_bucket_b")
     salted_on = on & (F.col("_bucket_a") == F.col("_bucket_b"))
-    return acts.join(bls, salted_on, "inner").select(*activities.columns, *bills.columns)
+    return acts.join(bls, salted_on, "inner").select(*columns)
 
 
 def billed_areas(bills: DataFrame) -> DataFrame:
@@ -132,8 +146,8 @@ def join_area_semi(activities: DataFrame, bills: DataFrame) -> DataFrame:
 def join_area_left_filtered(activities: DataFrame, bills: DataFrame, month: str) -> DataFrame:
     """The chart's join: a left join, then the month test on the bill side.
 
-    Unmatched activities carry a NULL month and fail the test, so this equals
-    the inner join; Catalyst turns the outer join into an inner one.
+    Unmatched activities carry a NULL month and fail the test, so the result
+    is the inner join of the activities with the month's bills; it runs as
+    that pair join.
     """
-    joined = activities.join(bills, activities["Area_Cd"] == bills["AREA"], "left")
-    return joined.where(F.col("Billing_Month") == F.lit(month))
+    return join_area(activities, bills.where(F.col("Billing_Month") == F.lit(month)))

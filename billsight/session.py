@@ -26,6 +26,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Spark removes checkpoint files once their DataFrame is out of use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
