@@ -27,17 +27,21 @@ from pyspark.sql import functions as F
 # Pairs one join task should produce at most, for the salted pair join.
 PAIRS_PER_TASK = 2_000_000
 
+# Bytes of pairs one join task should produce at most: wide pairs (long text
+# on either side) need more tasks than their count alone suggests.
+OUTPUT_BYTES_PER_TASK = 128 * 1024 * 1024
+
 # A join side measured below this many bytes is broadcast; the other side then
 # stays split by its input files, so a hot area cannot load one task.
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def _row_bytes(df: DataFrame) -> Column:
-    """Estimated in-memory size of a row: string lengths plus 8 bytes per other value."""
+    """Estimated in-memory size of a row: string bytes plus 8 bytes per other value."""
     size = F.lit(0)
     for name, dtype in df.dtypes:
         if dtype == "string":
-            size = size + F.coalesce(F.length(F.col(name)), F.lit(0))
+            size = size + F.coalesce(F.octet_length(F.col(name)), F.lit(0))
         else:
             size = size + F.lit(8)
     return size
@@ -58,13 +62,21 @@ def area_fanout(
         F.count(F.lit(1)).alias("_n"), F.sum(_row_bytes(bills)).alias("_bytes_b")
     )
     pairs = F.col("_m") * F.col("_n")
+    # Each activity row appears once per bill of its area, and vice versa.
+    out_bytes = F.col("_n") * F.col("_bytes_a") + F.col("_m") * F.col("_bytes_b")
+    buckets = F.greatest(
+        F.lit(1),
+        F.ceil(pairs / F.lit(pairs_per_task)),
+        F.ceil(out_bytes / F.lit(OUTPUT_BYTES_PER_TASK)),
+    )
     return m.join(n, "_area").select(
         "_area",
         "_m",
         "_n",
         "_bytes_a",
         "_bytes_b",
-        F.greatest(F.lit(1), F.ceil(pairs / F.lit(pairs_per_task))).cast("int").alias("_buckets"),
+        out_bytes.alias("_out_bytes"),
+        buckets.cast("int").alias("_buckets"),
         (F.col("_n") >= F.col("_m")).alias("_split_bills"),
     )
 
@@ -105,6 +117,7 @@ def join_area(
         F.coalesce(F.max("_buckets"), F.lit(1)).alias("buckets"),
         F.coalesce(F.sum("_buckets"), F.lit(0)).alias("tasks"),
         F.coalesce(F.sum(F.col("_m") * F.col("_n")), F.lit(0)).alias("pairs"),
+        F.coalesce(F.sum("_out_bytes"), F.lit(0)).alias("out_bytes"),
     ).first()
     on = F.col(activity_key) == F.col(bill_key)
     columns = [*activities.columns, *bills.columns]
@@ -113,7 +126,7 @@ def join_area(
     # partitions whose inputs are small, so the count is set explicitly.
     shuffle_default = int(activities.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     parts = max(shuffle_default, int(stats["tasks"]))
-    spread = stats["pairs"] > pairs_per_task
+    spread = stats["pairs"] > pairs_per_task or stats["out_bytes"] > OUTPUT_BYTES_PER_TASK
     if stats["a"] <= broadcast_bytes and stats["a"] <= stats["b"]:
         probe = bills.repartition(parts) if spread else bills
         return F.broadcast(activities).join(probe, on, "inner").select(*columns)

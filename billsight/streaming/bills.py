@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from billsight.functions.expressions import is_present
 from billsight.schema import BILLS
+from billsight.session import work_path
 from billsight.sources.bills_table import PARTITION, TABLE_SCHEMA, merge_restatements, period_of, touched_periods
 
 
@@ -34,18 +35,22 @@ def _overwrite_result(path: str):
     return write_batch
 
 
-def region_totals(bill_stream: DataFrame, activities: DataFrame) -> DataFrame:
-    """Running (month, unit label, region label) totals over activity-bill pairs.
-
-    The activities are reduced once to one weighted row per (area, unit
-    label, region label), so each bill joins only the few label paths of its
-    area, never the area's individual activities.
-    """
-    paths = (
+def region_paths(activities: DataFrame) -> DataFrame:
+    """One weighted row per (area, unit label, region label): how many activities share it."""
+    return (
         activities.where(F.col("Area_Cd").isNotNull())
         .groupBy("Area_Cd", "Unit_Descr", "Region_Descr")
         .agg(F.count(F.lit(1)).alias("w"))
     )
+
+
+def region_totals(bill_stream: DataFrame, paths: DataFrame) -> DataFrame:
+    """Running (month, unit label, region label) totals over activity-bill pairs.
+
+    ``paths`` holds the activities reduced to weighted label paths per area
+    (``region_paths``), so each bill joins only the few label paths of its
+    area, never the area's individual activities.
+    """
     bills = bill_stream.where(is_present("Billing_Month") & F.col("AREA").isNotNull())
     pairs = bills.join(paths, bills["AREA"] == paths["Area_Cd"], "inner")
     w = F.col("w")
@@ -72,8 +77,17 @@ def start_region_summary(
     checkpoint_path: str,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Keep region totals per month in ``result_path`` up to date as bills stream in."""
-    totals = region_totals(_bill_stream(spark, landing_dir, files_per_batch), activities)
+    """Keep region totals per month in ``result_path`` up to date as bills stream in.
+
+    The activities are reduced to weighted label paths once, written under
+    the checkpoint folder, and read back as the stream's static side, so no
+    micro-batch rescans the activity table. Restart the stream after the
+    activity table changes.
+    """
+    paths_path = work_path(spark, "region-paths")
+    region_paths(activities).write.parquet(paths_path)
+    paths = spark.read.parquet(paths_path)
+    totals = region_totals(_bill_stream(spark, landing_dir, files_per_batch), paths)
     return (
         totals.writeStream.outputMode("complete")
         .foreachBatch(_overwrite_result(result_path))
