@@ -63,9 +63,19 @@ def _partitioned(rows: DataFrame) -> DataFrame:
     return rows.select(*BILL_COLUMNS).withColumn(PARTITION, period_of(F.col("Billing_Month")))
 
 
+def rebalanced(rows: DataFrame, column: str) -> DataFrame:
+    """Group rows by the partition column before a partitioned write.
+
+    Adaptive execution then sizes the write tasks: a month split over every
+    task would leave many small files, and a hot month in one task would
+    make it a straggler, so skewed months are split and small ones merged.
+    """
+    return rows.hint("rebalance", column)
+
+
 def write_bills_table(rows: DataFrame, path: str) -> None:
     """Write bill rows as a new bills table (fails if one exists at ``path``)."""
-    _partitioned(rows).write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
+    rebalanced(_partitioned(rows), PARTITION).write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
 
 
 def touched_periods(rows: DataFrame) -> list[str]:
@@ -82,6 +92,8 @@ def _append_new(rows: DataFrame, existing: DataFrame | None, key: str, path: str
     """Append the rows whose ``key`` is not in ``existing``; reruns append nothing."""
     if existing is not None:
         rows = rows.join(existing.select(key).distinct(), key, "left_anti")
+    if partition:
+        rows = rebalanced(rows, partition)
     writer = rows.write.mode("append")
     if partition:
         writer = writer.partitionBy(partition)
@@ -116,12 +128,13 @@ def merge_restatements(spark: SparkSession, batch: DataFrame, table_path: str) -
     batch = batch.select(*BILL_COLUMNS).where(F.col("Billing_Month").isNotNull())
     current = read_table(spark, table_path, TABLE_SCHEMA)
     if current is None:
-        _partitioned(current_versions(batch)).write.mode("errorifexists").partitionBy(PARTITION).parquet(table_path)
+        first = rebalanced(_partitioned(current_versions(batch)), PARTITION)
+        first.write.mode("errorifexists").partitionBy(PARTITION).parquet(table_path)
         return
     affected = current.where(F.col(PARTITION).isin(touched_periods(batch))).select(*BILL_COLUMNS)
     merged = _partitioned(current_versions(affected.unionByName(batch)))
     staging = work_path(spark, "merge-staging")
-    merged.write.partitionBy(PARTITION).parquet(staging)
+    rebalanced(merged, PARTITION).write.partitionBy(PARTITION).parquet(staging)
     staged = spark.read.schema(TABLE_SCHEMA).parquet(staging)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(table_path)
 

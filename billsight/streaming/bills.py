@@ -18,7 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 from billsight.functions.expressions import is_present
 from billsight.schema import BILLS
 from billsight.session import work_path
-from billsight.sources.bills_table import PARTITION, TABLE_SCHEMA, merge_restatements, period_of, touched_periods
+from billsight.sources.bills_table import (
+    PARTITION,
+    TABLE_SCHEMA,
+    merge_restatements,
+    period_of,
+    rebalanced,
+    touched_periods,
+)
 
 
 def _bill_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None) -> DataFrame:
@@ -139,7 +146,7 @@ def start_current_bill_totals(
         merge_restatements(spark, batch, current_table)
         current = spark.read.schema(TABLE_SCHEMA).parquet(current_table).where(F.col(PARTITION).isin(periods))
         (
-            month_class_totals(current.select(*BILLS.fieldNames()))
+            rebalanced(month_class_totals(current.select(*BILLS.fieldNames())), PARTITION)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION)

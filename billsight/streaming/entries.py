@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from billsight.operators.entries import as_activities, forms
 from billsight.schema import ENTRIES
 from billsight.sources.activities_table import append_new_ids
-from billsight.sources.bills_table import read_table
+from billsight.sources.bills_table import read_table, rebalanced
 
 # Resubmissions of a form arrive within this long of its first submission.
 WINDOW_SECONDS = 3600
@@ -71,7 +71,7 @@ def intake_batch(spark: SparkSession, batch: DataFrame, table_path: str, quarant
         recorded = recent_tokens(spark, tokens_path, since)
         if recorded is not None:
             new_tokens = new_tokens.join(recorded, "client_token", "left_anti")
-        new_tokens.write.mode("append").partitionBy("first_month").parquet(tokens_path)
+        rebalanced(new_tokens, "first_month").write.mode("append").partitionBy("first_month").parquet(tokens_path)
     finally:
         batch_forms.unpersist()
 
