@@ -113,7 +113,7 @@ def search_count(
 def _pair_ids(spark: SparkSession, data_dir: str, filters: ReportFilters) -> DataFrame:
     acts, bills = _tables(spark, data_dir)
     filters.require_month()
-    return ops.detail_rows(acts, bills, filters).select("activity_id", "bill_id")
+    return ops.pair_ids(acts, bills, filters)
 
 
 def detail_page(

@@ -150,3 +150,16 @@ def test_search_count_without_pairs_equals_searching_pairs(spark):
         want = detail.search_display(display, text).count()
         got = detail.search_count(acts, bls, filters, text).first()["search_total"]
         assert got == want, text
+
+
+def test_deep_pages_number_the_report_and_agree_with_top_k(spark, monkeypatch):
+    rows = spark.createDataFrame(
+        [(a, b) for a in range(1, 30) for b in range(1, 1 + a % 4)] + [(5, 1)],
+        "activity_id long, bill_id long",
+    ).repartition(4)
+    cols = ["row_number", "activity_id", "bill_id"]
+    top_k = [tuple(r) for r in detail.page_of(rows, 3, 10).select(*cols).orderBy("row_number").collect()]
+    monkeypatch.setattr(detail, "TOP_K_MAX_ROWS", 5)
+    numbered = [tuple(r) for r in detail.page_of(rows, 3, 10).select(*cols).orderBy("row_number").collect()]
+    assert [r[0] for r in numbered] == list(range(21, 31))
+    assert numbered == top_k

@@ -52,3 +52,13 @@ def test_pair_join_is_an_equi_join(spark, sf001):
 def test_chart_left_join_becomes_inner(spark, sf001):
     plan = _plan(detail.chart_join_rows(spark, sf001))
     assert "LeftOuter" not in plan.split("== Initial Plan ==")[-1]
+
+
+def test_month_read_of_the_bills_table_prunes_partitions(spark, sf001, tmp_path):
+    from billsight.sources.bills_table import read_bills_table, write_bills_table
+    from billsight.sources.tables import read_bills
+
+    table = str(tmp_path / "bills")
+    write_bills_table(read_bills(spark, sf001), table)
+    plan = _plan(read_bills_table(spark, table, month="202406"))
+    assert "PartitionFilters: [isnotnull(billing_period" in plan and "202406" in plan
