@@ -163,3 +163,22 @@ def test_deep_pages_number_the_report_and_agree_with_top_k(spark, monkeypatch):
     numbered = [tuple(r) for r in detail.page_of(rows, 3, 10).select(*cols).orderBy("row_number").collect()]
     assert [r[0] for r in numbered] == list(range(21, 31))
     assert numbered == top_k
+
+
+def test_exported_option_lists_cap_each_parent_at_a_hundred(spark):
+    acts = activities(
+        spark,
+        [
+            dict(activity_id=i, Unit_Cd="u1", Unit_Descr="North", Region_Cd="r1", Region_Descr="Lake",
+                 Zone_Cd="z1", Zone_Descr="Z", SubZone_Cd="s1" if i < 130 else "s2", SubZone_Descr="S",
+                 Area_Cd=f"A{i:03d}", Area_Descr=f"Area {i // 3:03d}")
+            for i in range(140)
+        ],
+    )
+    bls = bills(spark, [dict(bill_id=i, AREA=f"A{i:03d}", Billing_Month=MONTH) for i in range(140)])
+    lists = options.option_lists(acts, bls, MONTH).where(F.col("list") == "area")
+    per_parent = {r.parent_code: r["count"] for r in lists.groupBy("parent_code").count().collect()}
+    assert per_parent == {"s1": 100, "s2": 10}
+    kept = sorted(r.value for r in lists.where(F.col("parent_code") == "s1").collect())
+    want = sorted((f"Area {i // 3:03d}", f"A{i:03d}") for i in range(130))[:100]
+    assert kept == sorted(code for _, code in want)
