@@ -61,23 +61,27 @@ def area_fanout(
     n = bills.where(F.col(bill_key).isNotNull()).groupBy(F.col(bill_key).alias("_area")).agg(
         F.count(F.lit(1)).alias("_n"), F.sum(_row_bytes(bills)).alias("_bytes_b")
     )
-    pairs = F.col("_m") * F.col("_n")
+    # A full outer join keeps areas found on one side only: they make no pairs,
+    # but their rows count towards that side's size.
+    m_rows, n_rows = F.coalesce(F.col("_m"), F.lit(0)), F.coalesce(F.col("_n"), F.lit(0))
+    bytes_a, bytes_b = F.coalesce(F.col("_bytes_a"), F.lit(0)), F.coalesce(F.col("_bytes_b"), F.lit(0))
+    pairs = m_rows * n_rows
     # Each activity row appears once per bill of its area, and vice versa.
-    out_bytes = F.col("_n") * F.col("_bytes_a") + F.col("_m") * F.col("_bytes_b")
+    out_bytes = n_rows * bytes_a + m_rows * bytes_b
     buckets = F.greatest(
         F.lit(1),
         F.ceil(pairs / F.lit(pairs_per_task)),
         F.ceil(out_bytes / F.lit(OUTPUT_BYTES_PER_TASK)),
     )
-    return m.join(n, "_area").select(
+    return m.join(n, "_area", "full_outer").select(
         "_area",
-        "_m",
-        "_n",
-        "_bytes_a",
-        "_bytes_b",
+        m_rows.alias("_m"),
+        n_rows.alias("_n"),
+        bytes_a.alias("_bytes_a"),
+        bytes_b.alias("_bytes_b"),
         out_bytes.alias("_out_bytes"),
         buckets.cast("int").alias("_buckets"),
-        (F.col("_n") >= F.col("_m")).alias("_split_bills"),
+        (n_rows >= m_rows).alias("_split_bills"),
     )
 
 
@@ -115,7 +119,6 @@ def join_area(
         F.coalesce(F.sum("_bytes_a"), F.lit(0)).alias("a"),
         F.coalesce(F.sum("_bytes_b"), F.lit(0)).alias("b"),
         F.coalesce(F.max("_buckets"), F.lit(1)).alias("buckets"),
-        F.coalesce(F.sum("_buckets"), F.lit(0)).alias("tasks"),
         F.coalesce(F.sum(F.col("_m") * F.col("_n")), F.lit(0)).alias("pairs"),
         F.coalesce(F.sum("_out_bytes"), F.lit(0)).alias("out_bytes"),
     ).first()
@@ -125,7 +128,12 @@ def join_area(
     # input can make most of the pairs, and adaptive execution would merge
     # partitions whose inputs are small, so the count is set explicitly.
     shuffle_default = int(activities.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    parts = max(shuffle_default, int(stats["tasks"]))
+    needed = max(
+        -(-int(stats["pairs"]) // pairs_per_task),
+        -(-int(stats["out_bytes"]) // OUTPUT_BYTES_PER_TASK),
+        int(stats["buckets"]),
+    )
+    parts = max(shuffle_default, needed)
     spread = stats["pairs"] > pairs_per_task or stats["out_bytes"] > OUTPUT_BYTES_PER_TASK
     if stats["a"] <= broadcast_bytes and stats["a"] <= stats["b"]:
         probe = bills.repartition(parts) if spread else bills

@@ -44,3 +44,14 @@ def test_salting_spreads_a_hot_area(spark):
     per_task = salted.groupBy(F.spark_partition_id().alias("p")).count().agg(F.max("count")).first()[0]
     assert salted.count() == 600_000
     assert per_task < 600_000
+
+
+def test_side_size_counts_areas_without_partners(spark):
+    acts = spark.range(0, 500).select(
+        F.col("id").alias("activity_id"),
+        F.when(F.col("id") < 5, F.lit("a1")).otherwise(F.lit("lonely")).alias("Area_Cd"),
+    )
+    bills = spark.range(0, 5).select(F.col("id").alias("bill_id"), F.lit("a1").alias("AREA"))
+    sizes = joins.area_fanout(acts, bills).agg(F.sum("_bytes_a"), F.sum("_m"), F.sum(F.col("_m") * F.col("_n"))).first()
+    assert sizes[1] == 500 and sizes[2] == 25
+    assert sizes[0] == 500 * (8 + len("lonely")) - 5 * (len("lonely") - len("a1"))
