@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billsight.operators import entries, quality
+from billsight.operators import activity, entries, quality
 from billsight.sources.tables import read_activities, read_bills, read_entries
 
 
@@ -36,3 +36,13 @@ def area_code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def restated_bill_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each restated bill with its changes from the previous one."""
     return quality.restated_bill_changes(read_bills(spark, data_dir))
+
+
+def activity_status_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity counts per label path, month, status and type, for the dashboard."""
+    return activity.activity_status_by_area(read_activities(spark, data_dir))
+
+
+def account_activity_without_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumer accounts with field activity in a month but no bill for that month."""
+    return activity.activity_without_bills(read_activities(spark, data_dir), read_bills(spark, data_dir))

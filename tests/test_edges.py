@@ -182,3 +182,33 @@ def test_exported_option_lists_cap_each_parent_at_a_hundred(spark):
     kept = sorted(r.value for r in lists.where(F.col("parent_code") == "s1").collect())
     want = sorted((f"Area {i // 3:03d}", f"A{i:03d}") for i in range(130))[:100]
     assert kept == sorted(code for _, code in want)
+
+
+def test_consumer_numbers_from_account_ids(spark):
+    from billsight.operators.activity import consumer_number
+
+    # Account numbers made up for the test.
+    ids = ["0002737152", "00-02737152", "P-9049733", " 0002737152", "000273715", None, "12-3456789A"]
+    df = spark.createDataFrame([(i,) for i in ids], "Account_ID string")
+    got = [r[0] for r in df.select(consumer_number("Account_ID")).collect()]
+    assert got == ["0002737152", "0002737152", None, None, None, None, None]
+
+
+def test_activity_without_bills_matches_consumer_and_month(spark):
+    import datetime as dt
+
+    from billsight.operators.activity import activity_without_bills
+
+    acts = activities(
+        spark,
+        [
+            dict(activity_id=1, Account_ID="00-00000001", Activity_Date=dt.date(2025, 6, 3)),
+            dict(activity_id=2, Account_ID="0000000001", Activity_Date=dt.date(2025, 6, 9)),
+            dict(activity_id=3, Account_ID="0000000002", Activity_Date=dt.date(2025, 6, 9)),
+            dict(activity_id=4, Account_ID="P-1234567", Activity_Date=dt.date(2025, 6, 9)),
+            dict(activity_id=5, Account_ID="0000000002", Activity_Date=None),
+        ],
+    )
+    bls = bills(spark, [dict(bill_id=1, Consumer_No="0000000002", Billing_Month="202506")])
+    got = [tuple(r) for r in activity_without_bills(acts, bls).collect()]
+    assert got == [("0000000001", "202506", 2)]
