@@ -104,6 +104,7 @@ def join_area(
     bill_key: str = "AREA",
     activity_id: str = "activity_id",
     bill_id: str = "bill_id",
+    measure: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Inner equi-join on area; keeps every pair, duplicates included.
 
@@ -112,9 +113,12 @@ def join_area(
     as many tasks as the pairs need; otherwise, if some area would give one
     task more than ``pairs_per_task`` pairs, the join is salted; otherwise it
     is a plain shuffle join. The result holds the activity columns, then the
-    bill columns, by name. Key and id columns may be renamed.
+    bill columns, by name. Key and id columns may be renamed. ``measure``
+    gives cheaper stand-ins of the two sides to measure (same rows, keys and
+    ids; for example the raw columns behind formatted text).
     """
-    fanout = area_fanout(activities, bills, pairs_per_task, activity_key, bill_key)
+    measured_a, measured_b = measure if measure is not None else (activities, bills)
+    fanout = area_fanout(measured_a, measured_b, pairs_per_task, activity_key, bill_key)
     stats = fanout.agg(
         F.coalesce(F.sum("_bytes_a"), F.lit(0)).alias("a"),
         F.coalesce(F.sum("_bytes_b"), F.lit(0)).alias("b"),
