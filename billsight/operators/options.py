@@ -145,6 +145,24 @@ def unique_accounts_by_level(activities: DataFrame, bills: DataFrame, month: str
     return kept.groupBy(*keys).agg(F.count_distinct("Account_ID").alias("Unique_Accounts"))
 
 
+def unique_accounts_all_levels(activities: DataFrame, bills: DataFrame, month: str) -> DataFrame:
+    """Exact distinct accounts at all five label levels in one pass.
+
+    Activities billed in the month are rolled up over the label path; level
+    is 1 (unit) to 5 (area) and labels below it are NULL. The distinct count
+    is taken per (group, account) before the final count, so a busy group
+    never gathers its accounts in one task.
+    """
+    kept = activities_with_bills(activities, bills, month)
+    rolled = kept.rollup(*LABEL_PATH).agg(
+        F.count_distinct("Account_ID").alias("Unique_Accounts"), F.grouping_id().alias("gid")
+    )
+    depth = F.lit(len(LABEL_PATH)) - F.bit_count(F.col("gid"))
+    return rolled.where(F.col("gid") != F.lit(2 ** len(LABEL_PATH) - 1)).select(
+        depth.cast("int").alias("level"), *LABEL_PATH, F.col("Unique_Accounts").cast("bigint")
+    )
+
+
 def approx_unique_accounts(
     activities: DataFrame, bills: DataFrame, month: str, level: str = "area", rsd: float = 0.01
 ) -> DataFrame:

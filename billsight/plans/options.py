@@ -85,6 +85,12 @@ def unique_accounts_by_level(spark: SparkSession, data_dir: str, month: str = DE
     return ops.unique_accounts_by_level(acts, bills, month, "unit")
 
 
+def unique_accounts_all_levels(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Exact distinct accounts at every label level, for areas billed that month."""
+    acts, bills = _tables(spark, data_dir)
+    return ops.unique_accounts_all_levels(acts, bills, month)
+
+
 def approx_unique_accounts(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Estimated distinct accounts per full label path, for areas billed that month."""
     acts, bills = _tables(spark, data_dir)
