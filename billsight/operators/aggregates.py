@@ -12,9 +12,10 @@ taken on each side first and combined after joining the two small results
    ``COUNT(*) = sum(w*n)``, ``SUM(x) = sum(w*sum_x)``,
    ``AVG(x) = sum(w*sum_x) / sum(w*count_x)``.
 
-The pairs grow with the product of the tables (80.9 million at sf0.1, of
-which the busiest area alone contributes 47.8 million), while both partial
-results are bounded by the number of areas times the number of groups.
+The pairs grow with the product of the tables (80.9 million in the
+scale-0.1 sample tables, of which the busiest area alone contributes 47.8
+million), while both partial results are bounded by the number of areas
+times the number of groups.
 Map-side partial aggregation keeps a hot area from loading one task.
 """
 
@@ -113,10 +114,6 @@ def _measures_of(metrics: Sequence[Metric]) -> list[str]:
     return sorted({m.source for m in metrics if m.source})
 
 
-def _needs_counts(metrics: Sequence[Metric]) -> bool:
-    return any(m.kind == "avg" for m in metrics)
-
-
 def _filtered(activities: DataFrame, bills: DataFrame, filters: ReportFilters) -> tuple[DataFrame, DataFrame]:
     return apply_activity_filters(activities, filters), bills.where(filters.bill_predicate())
 

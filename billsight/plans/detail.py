@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from billsight.operators import detail as ops
 from billsight.operators.filters import ReportFilters, filter_activities, filter_bills
 from billsight.operators.joins import join_area, join_area_left_filtered
-from billsight.sources.tables import read_activities, read_bills
+from billsight.sources.tables import read_activities, read_bills, read_report_tables
 
 DEFAULT_MONTH = "202406"
 DEFAULT_SUBZONE = "S10211"
@@ -17,20 +17,16 @@ DEFAULT_SEARCH = "leak"
 DEFAULT_CHOSEN_LABELS = ("Total Net Bill", "Account ID", "Gas Charges", "Area", "Billing Month")
 
 
-def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_activities(spark, data_dir), read_bills(spark, data_dir)
-
-
 def join_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every activity paired with every bill of its area, over both whole tables."""
-    acts, bills = _tables(spark, data_dir)
+    acts, bills = read_report_tables(spark, data_dir)
     pairs = join_area(acts.select("activity_id", "Area_Cd"), bills.select("bill_id", "AREA"))
     return pairs.select("activity_id", "bill_id", "Area_Cd")
 
 
 def chart_join_rows(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, region: str = "R102") -> DataFrame:
     """The chart's left join with its month and region filters: (activity_id, bill_id) pairs."""
-    acts, bills = _tables(spark, data_dir)
+    acts, bills = read_report_tables(spark, data_dir)
     joined = join_area_left_filtered(acts, bills, month)
     return joined.where(F.col("Region_Cd") == F.lit(region)).select("activity_id", "bill_id")
 
@@ -73,13 +69,13 @@ def _filters(month: str, subzone: str | None, cust_class: str | None = None) ->
 
 def detail_rows(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, subzone: str = DEFAULT_SUBZONE) -> DataFrame:
     """The detail report's pairs with all activity columns and the bill's columns."""
-    acts, bills = _tables(spark, data_dir)
+    acts, bills = read_report_tables(spark, data_dir)
     return ops.detail_rows(acts, bills, _filters(month, subzone))
 
 
 def detail_display(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, subzone: str = DEFAULT_SUBZONE) -> DataFrame:
     """The detail report as the 41 labelled text cells users see."""
-    acts, bills = _tables(spark, data_dir)
+    acts, bills = read_report_tables(spark, data_dir)
     return ops.display_pairs(acts, bills, _filters(month, subzone))
 
 
@@ -98,7 +94,7 @@ def detail_search(
     spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, subzone: str = DEFAULT_SUBZONE, text: str = DEFAULT_SEARCH
 ) -> DataFrame:
     """Detail rows whose display cells contain the text, case ignored."""
-    acts, bills = _tables(spark, data_dir)
+    acts, bills = read_report_tables(spark, data_dir)
     return ops.display_pairs(acts, bills, _filters(month, subzone), text)
 
 
@@ -106,12 +102,12 @@ def search_count(
     spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, subzone: str = DEFAULT_SUBZONE, text: str = DEFAULT_SEARCH
 ) -> DataFrame:
     """How many detail rows the search keeps, counted without building the pairs."""
-    acts, bills = _tables(spark, data_dir)
+    acts, bills = read_report_tables(spark, data_dir)
     return ops.search_count(acts, bills, _filters(month, subzone), text)
 
 
 def _pair_ids(spark: SparkSession, data_dir: str, filters: ReportFilters) -> DataFrame:
-    acts, bills = _tables(spark, data_dir)
+    acts, bills = read_report_tables(spark, data_dir)
     filters.require_month()
     return ops.pair_ids(acts, bills, filters)
 
@@ -138,7 +134,7 @@ def page_info(
     size: int = 7,
 ) -> DataFrame:
     """The page figures under a detail report: total, pages, first and last record."""
-    acts, bills = _tables(spark, data_dir)
+    acts, bills = read_report_tables(spark, data_dir)
     filters = _filters(month, subzone)
     filters.require_month()
     return ops.page_info(ops.detail_count(acts, bills, filters), page, size)
@@ -162,7 +158,7 @@ def search_detail_page(
     size: int = 25,
 ) -> DataFrame:
     """The first page of search matches and the number of all matches."""
-    acts, bills = _tables(spark, data_dir)
+    acts, bills = read_report_tables(spark, data_dir)
     return ops.search_page(acts, bills, _filters(month, subzone), text, page, size)
 
 
@@ -176,6 +172,6 @@ def serve_detail_page(
     size: int = 25,
 ) -> DataFrame:
     """One page request: the page's pairs with the report's total and page count."""
-    acts, bills = _tables(spark, data_dir)
+    acts, bills = read_report_tables(spark, data_dir)
     served = ops.serve_page(acts, bills, _filters(month, subzone, cust_class), page, size)
     return served.select("row_number", "activity_id", "bill_id", "total_records", "total_pages")

@@ -5,15 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from billsight.operators import options as ops
-from billsight.sources.tables import read_activities, read_bills
+from billsight.sources.tables import read_activities, read_bills, read_report_tables
 
 DEFAULT_MONTH = "202406"
 
 
-def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_activities(spark, data_dir), read_bills(spark, data_dir)
-
-
 def billing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billing months offered in the report form, newest first, at most 100."""
     return ops.billing_months(read_bills(spark, data_dir))
@@ -25,7 +21,7 @@ def customer_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _level(spark: SparkSession, data_dir: str, level: str, month: str, parent: str | None, cust_class: str | None) -> DataFrame:
-    acts, bills = _tables(spark, data_dir)
+    acts, bills = read_report_tables(spark, data_dir)
     return ops.level_options(acts, bills, level, month, parent, cust_class)
 
 
@@ -64,7 +60,7 @@ def area_options(
 
 def drilldown_paths_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every geographic path the drill-down can offer, for every billing month."""
-    acts, bills = _tables(spark, data_dir)
+    acts, bills = read_report_tables(spark, data_dir)
     return ops.drilldown_paths_by_month(acts, bills)
 
 
@@ -75,29 +71,29 @@ def hierarchy_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activities_with_sales(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, cust_class: str = "DOM") -> DataFrame:
     """Activities whose area has a bill of the month and class, each once."""
-    acts, bills = _tables(spark, data_dir)
+    acts, bills = read_report_tables(spark, data_dir)
     return ops.activities_with_bills(acts, bills, month, cust_class)
 
 
 def unique_accounts_by_level(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Distinct accounts with activity in areas billed that month, per unit."""
-    acts, bills = _tables(spark, data_dir)
+    acts, bills = read_report_tables(spark, data_dir)
     return ops.unique_accounts_by_level(acts, bills, month, "unit")
 
 
 def unique_accounts_all_levels(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Exact distinct accounts at every label level, for areas billed that month."""
-    acts, bills = _tables(spark, data_dir)
+    acts, bills = read_report_tables(spark, data_dir)
     return ops.unique_accounts_all_levels(acts, bills, month)
 
 
 def approx_unique_accounts(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Estimated distinct accounts per full label path, for areas billed that month."""
-    acts, bills = _tables(spark, data_dir)
+    acts, bills = read_report_tables(spark, data_dir)
     return ops.approx_unique_accounts(acts, bills, month, "area")
 
 
 def area_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area codes found in activities, bills or both."""
-    acts, bills = _tables(spark, data_dir)
+    acts, bills = read_report_tables(spark, data_dir)
     return ops.area_match_report(acts, bills)

@@ -11,15 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billsight.operators import aggregates
 from billsight.operators.filters import ReportFilters
-from billsight.sources.tables import read_activities, read_bills
+from billsight.sources.tables import read_report_tables
 
 DEFAULT_MONTH = "202406"
 
 
-def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_activities(spark, data_dir), read_bills(spark, data_dir)
-
-
 def summary_report(
     spark: SparkSession,
     data_dir: str,
@@ -29,7 +25,7 @@ def summary_report(
     **codes: str,
 ) -> DataFrame:
     """Summary metrics at one level; ``codes`` are unit/region/zone/subzone/area."""
-    acts, bills = _tables(spark, data_dir)
+    acts, bills = read_report_tables(spark, data_dir)
     return aggregates.summary(acts, bills, ReportFilters.of(month, cust_class, **codes), level)
 
 
@@ -66,13 +62,13 @@ def summary_all_levels(
     spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, cust_class: str | None = "DOM"
 ) -> DataFrame:
     """All five summary levels in one drill-down report pack."""
-    acts, bills = _tables(spark, data_dir)
+    acts, bills = read_report_tables(spark, data_dir)
     return aggregates.summary_all_levels(acts, bills, ReportFilters.of(month, cust_class))
 
 
 def summary_every_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region-level summary for every billing month, as trend data."""
-    acts, bills = _tables(spark, data_dir)
+    acts, bills = read_report_tables(spark, data_dir)
     return aggregates.summary_every_month(acts, bills, "region")
 
 
@@ -80,19 +76,19 @@ def chart_totals(
     spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, level: str = "Region_Descr"
 ) -> DataFrame:
     """Chart data: the nine totals by one label for a month."""
-    acts, bills = _tables(spark, data_dir)
+    acts, bills = read_report_tables(spark, data_dir)
     return aggregates.chart_totals(acts, bills, ReportFilters.of(month), level)
 
 
 def chart_totals_all_levels(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Chart totals for all five labels at once, for a dashboard."""
-    acts, bills = _tables(spark, data_dir)
+    acts, bills = read_report_tables(spark, data_dir)
     return aggregates.chart_totals_all_levels(acts, bills, ReportFilters.of(month))
 
 
 def chart_totals_every_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart totals by region label for every billing month."""
-    acts, bills = _tables(spark, data_dir)
+    acts, bills = read_report_tables(spark, data_dir)
     return aggregates.chart_totals_every_month(acts, bills, "Region_Descr")
 
 
@@ -104,17 +100,17 @@ def detail_count(
     region: str | None = "R102",
 ) -> DataFrame:
     """The pair count shown above every detail-report page."""
-    acts, bills = _tables(spark, data_dir)
+    acts, bills = read_report_tables(spark, data_dir)
     return aggregates.detail_count(acts, bills, ReportFilters.of(month, cust_class, region=region))
 
 
 def detail_counts_by_month_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail-report pair counts for every month and class at once."""
-    acts, bills = _tables(spark, data_dir)
+    acts, bills = read_report_tables(spark, data_dir)
     return aggregates.detail_counts_by_month_class(acts, bills)
 
 
 def join_fanout_by_area(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Per area, how many report pairs the month's join makes."""
-    acts, bills = _tables(spark, data_dir)
+    acts, bills = read_report_tables(spark, data_dir)
     return aggregates.join_fanout_by_area(acts, bills, month)

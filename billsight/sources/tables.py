@@ -33,9 +33,6 @@ def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ENTRIES).parquet(table_path(data_dir, "activity_entries"))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists, asked of the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def read_report_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The two tables every report reads: field activities and bills."""
+    return read_activities(spark, data_dir), read_bills(spark, data_dir)
