@@ -119,24 +119,31 @@ def load_bill_extract(spark: SparkSession, extract: DataFrame, table_path: str,
     _append_new(invalid, quarantined, "bill_id", quarantine_path, None)
 
 
-def merge_restatements(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
+def merge_restatements(
+    spark: SparkSession, batch: DataFrame, table_path: str, periods: list[str] | None = None
+) -> DataFrame:
     """Merge a batch into a current-versions table; only touched partitions are rewritten.
 
     The merged partitions are staged under the checkpoint folder first, since
-    a job cannot overwrite the files it reads.
+    a job cannot overwrite the files it reads. Returns the new contents of
+    the touched partitions (read from the staged copy), so callers can
+    derive from them without reading the table again. ``periods`` may pass
+    the batch's partition values when the caller already has them.
     """
     batch = batch.select(*BILL_COLUMNS).where(F.col("Billing_Month").isNotNull())
     current = read_table(spark, table_path, TABLE_SCHEMA)
     if current is None:
         first = rebalanced(_partitioned(current_versions(batch)), PARTITION)
         first.write.mode("errorifexists").partitionBy(PARTITION).parquet(table_path)
-        return
-    affected = current.where(F.col(PARTITION).isin(touched_periods(batch))).select(*BILL_COLUMNS)
+        return spark.read.schema(TABLE_SCHEMA).parquet(table_path)
+    periods = touched_periods(batch) if periods is None else periods
+    affected = current.where(F.col(PARTITION).isin(periods)).select(*BILL_COLUMNS)
     merged = _partitioned(current_versions(affected.unionByName(batch)))
     staging = work_path(spark, "merge-staging")
     rebalanced(merged, PARTITION).write.partitionBy(PARTITION).parquet(staging)
     staged = spark.read.schema(TABLE_SCHEMA).parquet(staging)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(table_path)
+    return staged
 
 
 def replace_bill_month(spark: SparkSession, extract: DataFrame, table_path: str, month: str) -> None:

@@ -20,7 +20,6 @@ from billsight.schema import BILLS
 from billsight.session import work_path
 from billsight.sources.bills_table import (
     PARTITION,
-    TABLE_SCHEMA,
     merge_restatements,
     period_of,
     rebalanced,
@@ -143,8 +142,7 @@ def start_current_bill_totals(
         periods = touched_periods(batch)
         if not periods:
             return
-        merge_restatements(spark, batch, current_table)
-        current = spark.read.schema(TABLE_SCHEMA).parquet(current_table).where(F.col(PARTITION).isin(periods))
+        current = merge_restatements(spark, batch, current_table, periods)
         (
             rebalanced(month_class_totals(current.select(*BILLS.fieldNames())), PARTITION)
             .write.mode("overwrite")
