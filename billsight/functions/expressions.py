@@ -48,12 +48,3 @@ def strict_iso_date(c: str | Column) -> Column:
     """Parse yyyy-MM-dd into a date; anything else, or a day that does not exist, is NULL."""
     c = col_of(c)
     return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
-
-
-def as_double(c: str | Column) -> Column:
-    return col_of(c).cast("double")
-
-
-def sum_or_zero(c: str | Column, dtype: str) -> Column:
-    """SUM that yields 0 rather than NULL when no value is present."""
-    return F.coalesce(F.sum(col_of(c)), F.lit(0)).cast(dtype)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from billsight.functions.expressions import is_valid_month
-from billsight.operators.quality import first_broken_rule
+from billsight.operators.quality import rejected_bill_rows, valid_bill_rows
 from billsight.operators.restatements import current_versions
 from billsight.schema import BILL_COLUMNS, BILLS
 from billsight.session import work_path
@@ -108,9 +108,9 @@ def load_bill_extract(spark: SparkSession, extract: DataFrame, table_path: str,
     restated bills, with new bill_ids, all stay. Rows already loaded (equal
     bill_id) are skipped, so a rerun changes nothing.
     """
-    flagged = extract.select(*BILL_COLUMNS).withColumn("reason", first_broken_rule())
-    valid = _partitioned(flagged.where(F.col("reason").isNull()).drop("reason").distinct())
-    invalid = flagged.where(F.col("reason").isNotNull()).distinct()
+    rows = extract.select(*BILL_COLUMNS)
+    valid = _partitioned(valid_bill_rows(rows))
+    invalid = rejected_bill_rows(rows)
     existing = read_table(spark, table_path, TABLE_SCHEMA)
     if existing is not None:
         existing = existing.where(F.col(PARTITION).isin(touched_periods(valid)))
