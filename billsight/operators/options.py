@@ -163,6 +163,23 @@ def unique_accounts_all_levels(activities: DataFrame, bills: DataFrame, month: s
     )
 
 
+def approx_unique_accounts_all_levels(activities: DataFrame, bills: DataFrame, month: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct accounts at all five label levels in one rollup.
+
+    Each group keeps a fixed-size HyperLogLog++ sketch (relative standard
+    deviation ``rsd``) that merges map-side, so no group ever holds its
+    accounts; the set of groups is exact.
+    """
+    kept = activities_with_bills(activities, bills, month)
+    rolled = kept.rollup(*LABEL_PATH).agg(
+        F.approx_count_distinct("Account_ID", rsd).alias("Unique_Accounts"), F.grouping_id().alias("gid")
+    )
+    depth = F.lit(len(LABEL_PATH)) - F.bit_count(F.col("gid"))
+    return rolled.where(F.col("gid") != F.lit(2 ** len(LABEL_PATH) - 1)).select(
+        depth.cast("int").alias("level"), *LABEL_PATH, F.col("Unique_Accounts").cast("bigint")
+    )
+
+
 def approx_unique_accounts(
     activities: DataFrame, bills: DataFrame, month: str, level: str = "area", rsd: float = 0.01
 ) -> DataFrame:

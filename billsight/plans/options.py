@@ -93,6 +93,12 @@ def approx_unique_accounts(spark: SparkSession, data_dir: str, month: str = DEFA
     return ops.approx_unique_accounts(acts, bills, month, "area")
 
 
+def approx_unique_accounts_all_levels(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Estimated distinct accounts at every label level, for areas billed that month."""
+    acts, bills = read_report_tables(spark, data_dir)
+    return ops.approx_unique_accounts_all_levels(acts, bills, month)
+
+
 def area_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area codes found in activities, bills or both."""
     acts, bills = read_report_tables(spark, data_dir)

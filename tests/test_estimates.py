@@ -26,3 +26,15 @@ def test_estimate_within_bound(spark, request, tables):
     assert (merged["_merge"] == "both").all()
     err = (merged["Unique_Accounts"] - merged["exact"]).abs()
     assert (err <= (0.05 * merged["exact"]).clip(lower=2)).all()
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_all_level_estimates_within_bound(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    keys = ["level", "Unit_Descr", "Region_Descr", "Zone_Descr", "SubZone_Descr", "Area_Descr"]
+    got = options.approx_unique_accounts_all_levels(spark, data_dir).toPandas()
+    exact = options.unique_accounts_all_levels(spark, data_dir).toPandas().rename(columns={"Unique_Accounts": "exact"})
+    merged = got.merge(exact, on=keys, how="outer", indicator=True)
+    assert (merged["_merge"] == "both").all()
+    err = (merged["Unique_Accounts"] - merged["exact"]).abs()
+    assert (err <= (0.05 * merged["exact"]).clip(lower=2)).all()
