@@ -133,3 +133,28 @@ def test_upsert_ignores_batch_split_and_order(spark, rows, split):
     again = upsert(whole, frame(rows))
     key = lambda df: sorted(tuple(r) for r in df.select("Consumer_No", "Billing_Month", "bill_id").collect())
     assert key(whole) == key(in_order) == key(reversed_order) == key(again)
+
+
+@SETTINGS
+@given(acts=act_rows, bls=bill_rows)
+def test_chart_totals_and_month_counts_equal_brute_force(spark, acts, bls):
+    a, b = _tables(spark, acts, bls)
+    pairs = _pairs(acts, bls)
+    month_pairs = pairs[pairs["month"] == "202506"]
+    got = {
+        (r.group_name, r.Total_Records)
+        for r in aggregates.chart_totals(a, b, ReportFilters.of("202506"), "region").collect()
+    }
+    want = set()
+    for region, g in month_pairs.groupby("region", dropna=False):
+        want.add(("All" if pd.isna(region) else region, len(g)))
+    assert got == want
+    counts = {
+        (r.Billing_Month, r.Cust_Cl_Cd): r.pair_count
+        for r in aggregates.detail_counts_by_month_class(a, b).collect()
+    }
+    brute = {}
+    for month in pairs["month"]:
+        key = (None if pd.isna(month) else month, None)
+        brute[key] = brute.get(key, 0) + 1
+    assert counts == brute
