@@ -62,3 +62,26 @@ def test_month_read_of_the_bills_table_prunes_partitions(spark, sf001, tmp_path)
     write_bills_table(read_bills(spark, sf001), table)
     plan = _plan(read_bills_table(spark, table, month="202406"))
     assert "PartitionFilters: [isnotnull(billing_period" in plan and "202406" in plan
+
+
+def test_no_report_runs_python_or_a_cartesian_product(spark, data_root):
+    import inspect
+    import os
+
+    from billsight.plans import charts, exports, quality
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    jobs = [exports.summary_display]
+    for module in (summaries, charts, detail, options, quality):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters.values())
+            runnable = [p.name for p in params[:2]] == ["spark", "data_dir"] and all(
+                p.default is not inspect.Parameter.empty or p.kind is p.VAR_KEYWORD for p in params[2:]
+            )
+            if fn.__module__ == module.__name__ and not name.startswith("_") and runnable:
+                jobs.append(fn)
+    assert len(jobs) > 40
+    for job in jobs:
+        plan = _plan(job(spark, data_dir))
+        for marker in ("EvalPython", "FlatMapGroupsInPandas", "MapInPandas", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert marker not in plan, (job.__name__, marker)
