@@ -212,3 +212,18 @@ def test_activity_without_bills_matches_consumer_and_month(spark):
     bls = bills(spark, [dict(bill_id=1, Consumer_No="0000000002", Billing_Month="202506")])
     got = [tuple(r) for r in activity_without_bills(acts, bls).collect()]
     assert got == [("0000000001", "202506", 2)]
+
+
+def test_lateness_buckets_at_their_edges(spark):
+    import datetime as dt
+
+    from billsight.operators.quality import late_bill_arrivals
+
+    # June 2025 ends on the 30th; each bill is extracted a set number of days later.
+    end = dt.datetime(2025, 6, 30, 12, 0)
+    days = {1: -1, 2: 0, 3: 5, 4: 6, 5: 200, 6: 201}
+    rows = [dict(bill_id=i, Billing_Month="202506", extracted_at=end + dt.timedelta(days=d)) for i, d in days.items()]
+    rows.append(dict(bill_id=2, Billing_Month="202506", extracted_at=end))
+    rows.append(dict(bill_id=7, Billing_Month="2025-6", extracted_at=end))
+    got = {r.lateness: r.bills for r in late_bill_arrivals(bills(spark, rows)).collect()}
+    assert got == {"before_month_end": 1, "0-5": 2, "6-30": 1, "91-200": 1, "over_200": 1}
