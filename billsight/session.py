@@ -8,7 +8,6 @@ fresh temporary folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -43,32 +42,30 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
-def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return spark.sparkContext.getCheckpointDir()
+# Work folders by Spark application: a session's settings can't be changed once it runs.
+_folders: dict[str, str] = {}
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a temporary one only on a local master.
+    """Return the shared checkpoint folder, making a temporary one only on a local master.
 
-    A cluster must name a shared folder in ``spark.checkpoint.dir``; a machine-local
-    folder would be lost with its executor.
+    The folder is the one named by ``spark.checkpoint.dir`` or by an earlier
+    ``setCheckpointDir``. A cluster must name one that all its machines share;
+    a machine-local folder would be lost with its executor.
     """
-    configured = _configured_checkpoint_dir(spark)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
-    folder = tempfile.mkdtemp(prefix="billsight-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    context = spark.sparkContext
+    if context.applicationId not in _folders:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not folder:
+            if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+                raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+            folder = tempfile.mkdtemp(prefix="billsight-ckpt-")
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
+        _folders[context.applicationId] = folder.rstrip("/")
+    return _folders[context.applicationId]
 
 
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the checkpoint folder for one job's output."""
-    root = ensure_checkpoint_dir(spark)
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
