@@ -25,6 +25,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
+# Every ASCII byte that is no letter or digit, for words without their punctuation.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -85,12 +87,13 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlic
         row = last
 
 
-def words_of(part: TextSlice) -> Words:
+def words_of(part: TextSlice, breaks: np.ndarray = _IS_SPACE) -> Words:
+    """The words between the bytes that ``breaks`` marks."""
     size = len(part.data)
     if size == 0:
         none = np.zeros(0, np.int64)
         return Words(none, none, none.astype(np.uint64), np.zeros(len(part) + 1, np.int64))
-    inside = ~_IS_SPACE[part.data]
+    inside = ~breaks[part.data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     rows = part.offsets[:-1][part.offsets[:-1] < part.offsets[1:]]
