@@ -138,7 +138,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
     one row per input row: doc_id, n_shingles (size of the set) and
     component_id, the smallest doc_id reachable over links between similar
-    documents. A text with fewer words than ``size`` is one shingle; a NULL or
+    documents; row_key identifies the row by its id and text. A text with fewer words than ``size`` is one shingle; a NULL or
     blank text has none and links with nothing, so it keeps its own doc_id.
     Rows that repeat a doc_id are compared by their own texts. NULL ids are
     skipped when the smallest is taken.
@@ -187,10 +187,29 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     labels = members.join(smallest, "component").select("print", "n_shingles", "component_id")
     return sets.join(labels, ["print", "n_shingles"], "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "row_key"
     )
 
 
+def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one document of each group of near-duplicates, that with the smallest doc_id; all columns stay.
+
+    Blank and NULL texts belong to no group and stay. Of rows alike in id and text one stays.
+    """
+    rows = stage(near_duplicates(docs, size, percent), "groups")
+    filled = rows.where(F.col("n_shingles") > 0)
+    kept = filled.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key"))["row_key"].alias("kept"))
+    gone = filled.join(kept, F.col("component_id").eqNullSafe(kept.component_id)).where(F.col("row_key") != F.col("kept"))
+    gone = small_side(stage(gone.select(F.col("row_key").alias("_row")).distinct(), "gone"))
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    left = keyed.join(gone, "_row", "left_anti")
+    again = stage(filled.groupBy("row_key").count().where(F.col("count") > 1).select(F.col("row_key").alias("_row")), "again")
+    if again.head(1):
+        again = small_side(again)
+        left = left.join(again, "_row", "left_anti").unionByName(left.join(again, "_row", "left_semi").dropDuplicates(["_row"]))
+    return left.select(*docs.columns)
+
+
 def document_families(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its family of near-copies: sets of 4-word shingles that agree by 85 % or more."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"), size=4, percent=85)

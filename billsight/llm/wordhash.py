@@ -123,6 +123,14 @@ def shingles_of(words: Words, first: int, last: int, size: int) -> np.ndarray:
     return mix(total)
 
 
+def run_hashes(words: Words, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """One hash for each run of words first..last-1, whatever its length."""
+    size = len(words.hash)
+    total = np.zeros(size + 1, np.uint64)
+    np.cumsum(words.hash * _power_table("up", _BASE, size)[:size], out=total[1:])
+    return mix((total[last] - total[first]) * _power_table("down", _INVERSE, size + 1)[first] + (last - first).astype(np.uint64))
+
+
 def signed(values: np.ndarray) -> np.ndarray:
     """The same bits as Spark's signed bigint."""
     return values.view(np.int64)
