@@ -17,19 +17,30 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billsight.llm.wordhash import lists, text_slices
+from billsight.llm.wordhash import CASED, TextSlice, lists, text_slices, words_of
 
 # How a text is split before merging; no merge crosses a split.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPACE = np.arange(256) == 32
+# First bytes of white space in UTF-8, and of some other characters.
+_MAY_BE_SPACE = np.isin(np.arange(256), [*range(33), 127, 0xC2, 0xE1, 0xE2, 0xE3])
 _NO_PAIR = np.iinfo(np.int32).max
 _SLICE_BYTES = 16 << 20
 
 
+def _spread(firsts: np.ndarray, lengths: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """The places of all members of the runs chosen, end to end; run r has lengths[r] members from firsts[r] on."""
+    lengths = lengths[runs]
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(firsts[runs] - (ends - lengths), lengths)
+
+
 @dataclass
 class Vocabulary:
     """Token bytes end to end with their offsets, and every pair of tokens that merges into a third."""
@@ -134,30 +145,59 @@ class Vocabulary:
         kept = np.flatnonzero(token[:end] >= 0)
         return token[kept], np.bincount(word[kept], minlength=len(words))
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all texts end to end, and the number of tokens of each text."""
         split = regex.compile(SPLIT_PATTERN).findall
+        words = words_of(part, _SPACE, CASED)
+        row = np.repeat(np.arange(len(part)), np.diff(words.first))
+        # Where a space stands before a word, the split pattern always cuts, so equal words split alike
+        # and each is split once. Texts with other white space behind a space are split whole.
+        begins = np.zeros(len(part.data) + 1, bool)
+        begins[part.offsets] = True
+        after = np.flatnonzero(part.data == 32) + 1
+        odd = after[begins[after] | _MAY_BE_SPACE[np.append(part.data, 32)[after]]] - 1
+        whole = np.zeros(len(part), bool)
+        whole[np.searchsorted(part.offsets, odd, side="right") - 1] = True
+
+        simple = np.flatnonzero(~whole[row])
+        leads = words.start[simple] > part.offsets[row[simple]]
+        codes, known = pd.factorize(words.hash[simple] ^ (leads * np.uint64(0x9E3779B97F4A7C15)))
+        example = np.zeros(len(known), np.int64)
+        example[codes[::-1]] = np.arange(len(codes))[::-1]
+        data = part.data.tobytes()
+        spans = zip((words.start[simple] - leads)[example].tolist(), words.end[simple][example].tolist(), strict=True)
         numbers: defaultdict[str, int] = defaultdict(lambda: len(numbers))
-        places, counts = [], []
-        for text in texts:
-            own = np.fromiter(map(numbers.__getitem__, split(text)), np.int64)
-            places.append(own)
+        pieces, counts = [], []
+        for start, end in spans:
+            own = split(data[start:end].decode())
+            pieces += own
             counts.append(len(own))
-        if not numbers:
-            return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
-        tokens, sizes = self.encode_words([word.encode() for word in numbers])
-        firsts = np.cumsum(sizes) - sizes
-        flat = np.concatenate(places)
-        lengths = sizes[flat]
-        ends = np.cumsum(lengths)
-        chosen = np.arange(ends[-1]) + np.repeat(firsts[flat] - (ends - lengths), lengths)
-        return tokens[chosen], np.diff(np.append(0, ends)[np.cumsum([0, *counts])])
+        rows, units = [row[simple]], [codes]
+        for number in np.flatnonzero(whole):
+            own = split(data[part.offsets[number] : part.offsets[number + 1]].decode())
+            rows.append(np.full(len(own), number))
+            units.append(np.arange(len(counts), len(counts) + len(own)))
+            pieces += own
+            counts += [1] * len(own)
+        if not pieces:
+            return np.zeros(0, np.int32), np.zeros(len(part), np.int64)
+
+        places = np.fromiter(map(numbers.__getitem__, pieces), np.int64, len(pieces))
+        tokens, sizes = self.encode_words([piece.encode() for piece in numbers])
+        ends = np.append(0, np.cumsum(sizes[places]))[np.cumsum([0, *counts])]
+        tokens = tokens[_spread(np.cumsum(sizes) - sizes, sizes, places)]
+        row, unit = np.concatenate(rows), np.concatenate(units)
+        if whole.any():
+            order = np.argsort(row, kind="stable")
+            row, unit = row[order], unit[order]
+        lengths = np.diff(ends)
+        return tokens[_spread(ends[:-1], lengths, unit)], np.bincount(row, lengths[unit], minlength=len(part)).astype(np.int64)
 
     def decode(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all tokens end to end, and where each token's begin (with the end added)."""
         lengths = (self.offsets[1:] - self.offsets[:-1])[tokens]
         ends = np.append(0, np.cumsum(lengths))
-        return self.data[np.arange(ends[-1]) + np.repeat(self.offsets[tokens] - ends[:-1], lengths)], ends
+        return self.data[_spread(self.offsets, np.diff(self.offsets), tokens)], ends
 
 
 def default_vocabulary() -> str:
@@ -185,8 +225,7 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
         texts = batch.column(batch.schema.get_field_index(column))
         for part in text_slices(texts, _SLICE_BYTES):
             rows = batch.slice(part.first_row, len(part))
-            own = [text or "" for text in texts.slice(part.first_row, len(part)).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*rows.columns, lists(*shared.value.encode(own))], names=names)
+            yield pa.RecordBatch.from_arrays([*rows.columns, lists(*shared.value.encode(part))], names=names)
 
     return _with_column(docs, "ids", "array<int>", "text", make)
 

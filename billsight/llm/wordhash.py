@@ -39,6 +39,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUE = mix(_LOWER.astype(np.uint64))
+# Byte values for words that keep their case.
+CASED = mix(np.arange(256, dtype=np.uint64))
 
 
 def _power_table(name: str, factor: np.uint64, size: int) -> np.ndarray:
@@ -87,8 +89,8 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlic
         row = last
 
 
-def words_of(part: TextSlice, breaks: np.ndarray = _IS_SPACE) -> Words:
-    """The words between the bytes that ``breaks`` marks."""
+def words_of(part: TextSlice, breaks: np.ndarray = _IS_SPACE, values: np.ndarray = _BYTE_VALUE) -> Words:
+    """The words between the bytes that ``breaks`` marks; their hashes are built from ``values``."""
     size = len(part.data)
     if size == 0:
         none = np.zeros(0, np.int64)
@@ -103,7 +105,7 @@ def words_of(part: TextSlice, breaks: np.ndarray = _IS_SPACE) -> Words:
     ends[rows[1:] - 1] = inside[rows[1:] - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     total = np.zeros(size + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[part.data] * _power_table("up", _BASE, size)[:size], out=total[1:])
+    np.cumsum(values[part.data] * _power_table("up", _BASE, size)[:size], out=total[1:])
     hashes = (total[end] - total[start]) * _power_table("down", _INVERSE, size)[start]
     return Words(start, end, mix(hashes + (end - start).astype(np.uint64)), np.searchsorted(start, part.offsets))
 
