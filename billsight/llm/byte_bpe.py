@@ -83,7 +83,7 @@ class Vocabulary:
         """The tokens of all words end to end, and the number of tokens of each word."""
         single = np.zeros(256, np.int32)
         single[self.data[self.offsets[np.flatnonzero(np.diff(self.offsets) == 1)]]] = np.flatnonzero(np.diff(self.offsets) == 1)
-        token = np.append(single[np.frombuffer(b"".join(words), np.uint8)], -1)
+        token = np.append(single[np.frombuffer(b"".join(words), np.uint8)], np.int32(-1))
         end = len(token) - 1  # a last place that belongs to no word
         sizes = np.array([len(w) for w in words], np.int64)
         word = np.append(np.repeat(np.arange(len(words), dtype=np.int32), sizes), -1)
@@ -143,7 +143,7 @@ class Vocabulary:
             pair[leading] = self.rank_of(token[leading], token[tail])
             file(np.concatenate([at, leading, rest]))
         kept = np.flatnonzero(token[:end] >= 0)
-        return token[kept], np.bincount(word[kept], minlength=len(words))
+        return token[kept].astype(np.int32), np.bincount(word[kept], minlength=len(words))
 
     def encode(self, part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all texts end to end, and the number of tokens of each text."""

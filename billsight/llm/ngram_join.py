@@ -198,8 +198,8 @@ def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -
     """
     rows = stage(near_duplicates(docs, size, percent), "groups")
     filled = rows.where(F.col("n_shingles") > 0)
-    kept = filled.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key"))["row_key"].alias("kept"))
-    gone = filled.join(kept, F.col("component_id").eqNullSafe(kept.component_id)).where(F.col("row_key") != F.col("kept"))
+    kept = filled.groupBy(F.col("component_id").alias("group")).agg(F.min(F.struct("doc_id", "row_key"))["row_key"].alias("kept"))
+    gone = filled.join(kept, F.col("component_id").eqNullSafe(F.col("group"))).where(F.col("row_key") != F.col("kept"))
     gone = small_side(stage(gone.select(F.col("row_key").alias("_row")).distinct(), "gone"))
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     left = keyed.join(gone, "_row", "left_anti")
