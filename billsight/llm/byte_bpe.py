@@ -31,7 +31,6 @@ _SPACE = np.arange(256) == 32
 # First bytes of white space in UTF-8, and of some other characters.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(33), 127, 0xC2, 0xE1, 0xE2, 0xE3])
 _NO_PAIR = np.iinfo(np.int32).max
-_SLICE_BYTES = 16 << 20
 
 
 def _spread(firsts: np.ndarray, lengths: np.ndarray, runs: np.ndarray) -> np.ndarray:
@@ -223,7 +222,7 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     def make(batch: pa.RecordBatch, column: str, names: list[str]) -> Iterator[pa.RecordBatch]:
         texts = batch.column(batch.schema.get_field_index(column))
-        for part in text_slices(texts, _SLICE_BYTES):
+        for part in text_slices(texts):
             rows = batch.slice(part.first_row, len(part))
             yield pa.RecordBatch.from_arrays([*rows.columns, lists(*shared.value.encode(part))], names=names)
 
