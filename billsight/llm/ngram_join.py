@@ -101,7 +101,7 @@ def similar_pairs(docs: DataFrame, members: DataFrame, pairs: DataFrame, size: i
     """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("print")).distinct()
     keys = small_side(stage(members.select("print", "row_key").join(wanted, "print", "left_semi"), "wanted"))
-    texts = stage(docs.select("row_key", "text").join(keys, "row_key").dropDuplicates(["print"]).select("print", "text"), "texts")
+    texts = stage(docs.select("row_key", "text").join(keys, "row_key").select("print", "text"), "texts")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
