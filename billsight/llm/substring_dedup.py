@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from billsight.llm.components import connected_components
 from billsight.llm.ngram_join import similar_pairs
 from billsight.llm.staging import small_side, stage
-from billsight.llm.wordhash import lists, mix, run_hashes, signed, text_slices, words_of
+from billsight.llm.wordhash import lists, mix, run_hashes, shingles_of, signed, text_slices, words_of
 
 _SHINGLE = 5
 _ROWS = 2  # MinHash values to a band
+_BLOCK = 500  # paragraphs compared at once, with as many others
 _REACH = 5  # a cut is the smallest word among so many on either side
 _UNITS = "doc_id long, row_key long, first int, last int, start int, `end` int, print long, bands array<long>"
 
@@ -114,23 +115,65 @@ def _similar_paragraphs(docs: DataFrame, units: DataFrame, percent: int) -> Data
     """Links between the prints of different paragraphs that are similar enough."""
     paragraphs = units.where(F.size("bands") > 0)
     banded = paragraphs.select("print", F.explode("bands").alias("band"))
-    full = banded.groupBy("band").agg(F.min("print").alias("pivot"), F.max("print").alias("other")).where(F.col("pivot") != F.col("other"))
-    full = small_side(stage(full.select("band", "pivot"), "bands"))
-    met = stage(banded.join(full, "band").distinct(), "met")
+    full = banded.groupBy("band").agg(F.min("print").alias("low"), F.max("print").alias("high")).where(F.col("low") != F.col("high"))
+    met = stage(banded.join(small_side(stage(full.select("band"), "bands")), "band").groupBy("band", "print").count(), "met")
+    # The commonest paragraph of a band is the likeliest source of the others.
+    pivots = met.groupBy("band").agg(F.max(F.struct("count", "print"))["print"].alias("pivot"))
+    met = stage(met.select("band", "print").join(pivots, "band"), "met")
     prints = stage(met.select("print").distinct(), "prints")
     texts = _paragraph_texts(docs, paragraphs, prints)
     members = prints.withColumn("row_key", F.col("print"))
     pairs = met.where(F.col("pivot") != F.col("print")).select(F.col("pivot").alias("a"), F.col("print").alias("b")).distinct()
     links = similar_pairs(texts, members, pairs, _SHINGLE, percent)
-    # Paragraphs that the first of their band doesn't connect are compared with all others there.
+    # Where a band's pivot doesn't connect all of it, all are compared with each other.
     found = connected_components(links)
     placed = met.join(found.toDF("print", "found"), "print", "left").withColumn("component", F.coalesce("found", "print"))
     placed = stage(placed.join(found.toDF("pivot", "main"), "pivot", "left").withColumn("main", F.coalesce("main", "pivot")), "placed")
-    apart = placed.where(F.col("component") != F.col("main")).select("band", F.col("print").alias("a"), F.col("component").alias("ca"))
-    rest = apart.join(placed.select("band", F.col("print").alias("b"), F.col("component").alias("cb"), "pivot"), "band")
-    rest = rest.where((F.col("ca") != F.col("cb")) & (F.col("b") != F.col("pivot")))
-    rest = stage(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "rest")
-    return links.union(similar_pairs(texts, members, rest, _SHINGLE, percent)) if rest.head(1) else links
+    mixed = placed.where(F.col("component") != F.col("main")).select("band").distinct()
+    return links.union(_links_in_blocks(texts, placed.join(mixed, "band", "left_semi").select("band", "print"), percent))
+
+
+def _links_in_blocks(texts: DataFrame, met: DataFrame, percent: int) -> DataFrame:
+    """Compare all paragraphs of each band, and return links that connect the same ones as all similar pairs do.
+
+    A band's paragraphs are dealt to blocks, and every two blocks meet in a
+    group of their own, so no task grows with the band. Each group returns at
+    most one link for each paragraph.
+    """
+    sizes = met.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("blocks"))
+    dealt = met.join(sizes, "band").withColumn("own", F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "print")
+    groups = dealt.join(texts.withColumnRenamed("row_key", "print"), "print")
+
+    def connect(table: pa.Table) -> pa.Table:
+        own = []
+        for part in text_slices(table["text"]):
+            words = words_of(part)
+            own += [np.unique(shingles_of(words, words.first[r], words.first[r + 1], _SHINGLE)) for r in range(len(part))]
+        counts = np.array([len(x) for x in own])
+        grams, places, seen = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
+        column = np.cumsum(seen > 1) - 1  # only shingles of two paragraphs or more can be shared
+        rows, shared = np.repeat(np.arange(len(own)), counts), seen[places] > 1
+        rows, columns = rows[shared], column[places[shared]]
+        both = np.zeros((len(own), len(own)), np.float32)
+        order = np.argsort(columns, kind="stable")
+        rows, columns = rows[order], columns[order]
+        for start in range(0, int(column[-1]) + 1, 4096):
+            low, high = np.searchsorted(columns, [start, start + 4096])
+            held = np.zeros((len(own), 4096), np.float32)
+            held[rows[low:high], columns[low:high] - start] = 1
+            both += held @ held.T
+        near = 100 * both >= percent * (counts[:, None] + counts[None, :] - both)
+        np.fill_diagonal(near, True)
+        label, before = np.arange(len(own)), None
+        while before is None or (label != before).any():
+            before, label = label, np.where(near, label[None, :], len(own)).min(1)
+        prints = table["print"].to_numpy()
+        linked = label != np.arange(len(own))
+        return pa.table({"a": prints[linked], "b": prints[label[linked]]})
+
+    return stage(groups.groupBy("band", "i", "j").applyInArrow(connect, "a long, b long"), "linked")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 20, percent: int = 80, recall: float = 0.99) -> DataFrame:
