@@ -30,6 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE = np.arange(256) == 32
 # First bytes of white space in UTF-8, and of some other characters.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(33), 127, 0xC2, 0xE1, 0xE2, 0xE3])
+_MERGED_BYTES = 2 << 20  # text whose merges are replayed at once
 _NO_PAIR = np.iinfo(np.int32).max
 
 
@@ -222,7 +223,7 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     def make(batch: pa.RecordBatch, column: str, names: list[str]) -> Iterator[pa.RecordBatch]:
         texts = batch.column(batch.schema.get_field_index(column))
-        for part in text_slices(texts):
+        for part in text_slices(texts, _MERGED_BYTES):
             rows = batch.slice(part.first_row, len(part))
             yield pa.RecordBatch.from_arrays([*rows.columns, lists(*shared.value.encode(part))], names=names)
 

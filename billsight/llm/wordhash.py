@@ -2,7 +2,7 @@
 
 Words are runs of bytes other than space and the ASCII controls tab to
 carriage return; A to Z count as a to z. The functions work on the UTF-8
-buffer of a column, a few megabytes at a time, so no Python object is made
+buffer of a column, about a megabyte at a time, so no Python object is made
 for a word. A hash is a polynomial over the word's bytes modulo 2**64,
 mixed afterwards; two different words or shingles agree with a chance of
 about 2**-64.
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
