@@ -10,10 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A valid billing month: exactly six digits yyyyMM with the month 01 to 12.
-VALID_MONTH_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])$"
+VALID_MONTH_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])\z"
 
 # An activity date as the form should carry it.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def col_of(c: str | Column) -> Column:

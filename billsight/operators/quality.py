@@ -81,7 +81,7 @@ def late_bill_arrivals(bills: DataFrame) -> DataFrame:
     Sizes the window that late rows need in the streaming jobs. Whole-row
     repeats count once.
     """
-    month_end = F.last_day(F.to_date(F.concat(F.col("Billing_Month"), F.lit("01")), "yyyyMMdd"))
+    month_end = F.last_day(F.try_to_date(F.concat(F.col("Billing_Month"), F.lit("01")), "yyyyMMdd"))
     days = F.datediff(F.to_date("extracted_at"), month_end)
     bucket = F.lit(None).cast("string")
     for name, lo, hi in reversed(LATENESS_BUCKETS):

@@ -33,6 +33,9 @@ def conform_delivery(delivery: DataFrame) -> DataFrame:
             continue
         converted = c.try_cast(field.dataType)
         bad = c.isNotNull() & converted.isNull()
+        given = dict(delivery.dtypes)[field.name]
+        if given != "string" and field.dataType.simpleString() != "string":
+            bad = bad | (converted.try_cast(given) != c)  # 1.5 as a whole number, or a time as a day
         message = F.concat(F.lit(f"value does not fit {field.name} {field.dataType.simpleString()}: "), c.cast("string"))
         known.append(F.when(bad, F.raise_error(message)).otherwise(converted).alias(field.name))
     extras = [c for c in delivery.columns if c not in ACTIVITY_COLUMNS]

@@ -65,6 +65,8 @@ def read_bills_jdbc(
     Columns are cast to the declared bill schema.
     """
     url, props = connection_from_env(env)
+    # Rows come a few thousand at a time; some databases need a cursor for that.
+    props = {"fetchsize": "10000", "useCursorFetch": "true", **props}
     bounds_query = f"(SELECT MIN({split_column}) AS lo, MAX({split_column}) AS hi FROM {table}) b"
     bounds = spark.read.jdbc(url, bounds_query, properties=props).first()
     lo, hi = bounds["lo"], bounds["hi"]
