@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from billsight.functions.expressions import is_present
 from billsight.schema import LABEL_PATH
 
 # A consumer number as billing writes it: ten digits. Field officers
@@ -60,3 +61,30 @@ def activity_without_bills(activities: DataFrame, bills: DataFrame) -> DataFrame
         .distinct()
     )
     return active.join(billed, ["Consumer_No", "Activity_Month"], "left_anti")
+
+
+def area_path_history(activities: DataFrame) -> DataFrame:
+    """Periods in which an area kept its place under unit, region, zone and subzone.
+
+    A day's place is that of its last activity. A period lasts until the day
+    before the next begins; the last one has no end. Rows with a missing code,
+    no date or the placeholder date are left out.
+    """
+    upper = ["Unit_Cd", "Region_Cd", "Zone_Cd", "SubZone_Cd"]
+    known = activities.where(F.col("Activity_Date") != F.lit("1900-01-01").cast("date"))
+    for code in [*upper, "Area_Cd"]:
+        known = known.where(is_present(code))
+    days = known.groupBy("Area_Cd", F.col("Activity_Date").alias("valid_from")).agg(F.max(F.struct("activity_id", *upper)).alias("last"))
+    days = days.select("Area_Cd", "valid_from", F.struct(*[f"last.{c}" for c in upper]).alias("path"))
+    # One row for each area and day, so a busy area has no large window.
+    order = Window.partitionBy("Area_Cd").orderBy("valid_from")
+    starts = days.withColumn("_same", F.col("path").eqNullSafe(F.lag("path").over(order))).where(~F.col("_same"))
+    until = F.date_sub(F.lead("valid_from").over(order), 1)
+    return starts.select("Area_Cd", "valid_from", until.alias("valid_to"), "path.*")
+
+
+def without_double_entries(activities: DataFrame) -> DataFrame:
+    """One row per record entered, that with the smallest activity_id, and ``copies``, the rows it stands for."""
+    record = [c for c in activities.columns if c != "activity_id"]
+    merged = activities.groupBy(*record).agg(F.min("activity_id").alias("activity_id"), F.count(F.lit(1)).alias("copies"))
+    return merged.select(*activities.columns, "copies")

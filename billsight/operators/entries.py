@@ -87,3 +87,38 @@ def accepted_activities(entries: DataFrame) -> DataFrame:
 def quarantined_forms(entries: DataFrame) -> DataFrame:
     """Invalid forms with their reason: the winning submission's ids and fields."""
     return forms(entries).where(F.col("reason").isNotNull())
+
+
+def officer_entry_report(entries: DataFrame) -> DataFrame:
+    """Forms per field officer and month: accepted, rejected, sent again, and the median delay in days.
+
+    A form counts for the officer and UTC month of its first submission. The
+    delay runs from the activity's date to the day the form was sent.
+    """
+    fields = entries.select(
+        "client_token",
+        "entry_id",
+        F.struct(
+            "submitted_at",
+            "entry_id",
+            "submitted_by",
+            *[trimmed_or_null(F.col("form").getField(name)).alias(name) for name in ("area_cd", "activity_date")],
+        ).alias("sent"),
+    )
+    first = fields.groupBy("client_token").agg(
+        F.min("sent").alias("first"), (F.min("entry_id") != F.max("entry_id")).alias("again")
+    )
+    accepted = F.col("reason").isNull()
+    delay = F.datediff(F.col("submitted_at").cast("date"), strict_iso_date("activity_date"))
+    return (
+        first.select("first.*", "again")
+        .withColumn("reason", rejection_reason())
+        .groupBy("submitted_by", F.date_format("submitted_at", "yyyyMM").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("forms"),
+            F.count_if(accepted).alias("accepted"),
+            F.count_if(~accepted).alias("rejected"),
+            F.count_if("again").alias("resubmitted"),
+            F.median(F.when(accepted, delay)).alias("median_delay_days"),
+        )
+    )

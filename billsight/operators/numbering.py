@@ -21,6 +21,9 @@ from billsight.session import ensure_checkpoint_dir
 
 _PARTITION_SHIFT = 33
 
+# Bits of a key that one window of a running total covers: at most 4 million narrow rows.
+_LEVEL_BITS = 22
+
 
 def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "row_number") -> DataFrame:
     """Add ``name`` = 1..N in the order given; ties get distinct, arbitrary numbers."""
@@ -37,3 +40,31 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "row_n
         .withColumn(name, (F.col("_off") + local + F.lit(1)).cast("bigint"))
         .drop("_pid", "_off", "_mid")
     )
+
+
+def key_levels(key: str) -> Column:
+    """How many levels of ranges ``with_total_before`` needs for a bigint column, as an aggregate."""
+    span = lambda shift: F.shiftright(F.max(key), shift) - F.shiftright(F.min(key), shift)
+    fits = F.lit(1 << _LEVEL_BITS)
+    return F.when(F.max(key) / 2 - F.min(key) / 2 < fits / 2, 1).when(span(_LEVEL_BITS) < fits, 2).otherwise(3)
+
+
+def with_total_before(df: DataFrame, key: str, weight: str, within: Sequence[str] = (), levels: int = 3) -> DataFrame:
+    """Add ``before``: the sum of ``weight`` over the rows with a smaller ``key``, per ``within``.
+
+    ``key`` is a bigint that does not repeat per ``within``; neither is NULL.
+    Keys are summed in ranges, ranges in wider ranges, and each window covers
+    the ranges of one parent only, so no task holds the whole order however
+    many rows there are or however the keys are spread. ``levels`` may be
+    lowered to what ``key_levels`` gives, which saves the wider ranges.
+    """
+    parent = F.shiftright(key, _LEVEL_BITS) if levels > 1 else F.lit(0).cast("bigint")
+    rows = df.withColumn("_parent", parent)
+    siblings = Window.partitionBy(*within, "_parent").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("before", F.coalesce(F.sum(weight).over(siblings), F.lit(0)))
+    if levels == 1:
+        return rows.drop("_parent")
+    ranges = df.groupBy(*within, F.shiftright(key, _LEVEL_BITS).alias("_range")).agg(F.sum(weight).alias("_weight"))
+    above = with_total_before(ranges, "_range", "_weight", within, levels - 1)
+    above = above.select(*within, F.col("_range").alias("_parent"), F.col("before").alias("_above"))
+    return rows.join(above, [*within, "_parent"]).withColumn("before", F.col("before") + F.col("_above")).drop("_parent", "_above")

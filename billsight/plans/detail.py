@@ -27,8 +27,9 @@ def join_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_join_rows(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, region: str = "R102") -> DataFrame:
     """The chart's left join with its month and region filters: (activity_id, bill_id) pairs."""
     acts, bills = read_report_tables(spark, data_dir)
-    joined = join_area_left_filtered(acts, bills, month)
-    return joined.where(F.col("Region_Cd") == F.lit(region)).select("activity_id", "bill_id")
+    acts = acts.where(F.col("Region_Cd") == F.lit(region)).select("activity_id", "Area_Cd")
+    joined = join_area_left_filtered(acts, bills.select("bill_id", "AREA", "Billing_Month"), month)
+    return joined.select("activity_id", "bill_id")
 
 
 def filtered_bills(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, cust_class: str | None = "DOM") -> DataFrame:
@@ -106,12 +107,6 @@ def search_count(
     return ops.search_count(acts, bills, _filters(month, subzone), text)
 
 
-def _pair_ids(spark: SparkSession, data_dir: str, filters: ReportFilters) -> DataFrame:
-    acts, bills = read_report_tables(spark, data_dir)
-    filters.require_month()
-    return ops.pair_ids(acts, bills, filters)
-
-
 def detail_page(
     spark: SparkSession,
     data_dir: str,
@@ -121,8 +116,10 @@ def detail_page(
     size: int = 100,
 ) -> DataFrame:
     """One page of pairs in (activity_id, bill_id) order, with positions."""
-    rows = _pair_ids(spark, data_dir, _filters(month, subzone))
-    return ops.page_of(rows, page, ops.page_size(size)).select("row_number", "activity_id", "bill_id")
+    acts, bills = read_report_tables(spark, data_dir)
+    filters = _filters(month, subzone)
+    filters.require_month()
+    return ops.page_pairs(acts, bills, filters, page, ops.page_size(size)).drop("copy")
 
 
 def page_info(
@@ -144,8 +141,10 @@ def detail_page_numbers(
     spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, subzone: str = DEFAULT_SUBZONE, size: int = 100
 ) -> DataFrame:
     """Every pair numbered in report order, with its page."""
-    rows = _pair_ids(spark, data_dir, _filters(month, subzone))
-    return ops.page_numbers(rows, size).select("row_number", "page_number", "activity_id", "bill_id")
+    acts, bills = read_report_tables(spark, data_dir)
+    filters = _filters(month, subzone)
+    filters.require_month()
+    return ops.page_numbers(ops.pair_ids(acts, bills, filters), size).select("row_number", "page_number", "activity_id", "bill_id")
 
 
 def search_detail_page(

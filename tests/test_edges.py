@@ -60,13 +60,15 @@ def test_real_all_label_stays_apart_from_null(spark):
 
 def test_page_size_falls_back_and_pages_past_end_are_empty(spark):
     assert detail.page_size(7) == 50 and detail.page_size(250) == 250
-    rows = spark.range(1, 61).select(F.col("id").alias("activity_id"), F.lit(1).cast("long").alias("bill_id"))
-    page = detail.page_of(rows, 2, 50).collect()
+    acts = activities(spark, [dict(activity_id=i, Area_Cd="a1") for i in range(1, 61)])
+    bls = bills(spark, [dict(bill_id=1, AREA="a1", Billing_Month=MONTH)])
+    filters = ReportFilters.of(MONTH)
+    page = detail.page_pairs(acts, bls, filters, 2, 50).collect()
     assert [r.row_number for r in page] == list(range(51, 61))
     assert [r.activity_id for r in page] == list(range(51, 61))
-    assert detail.page_of(rows, 3, 50).count() == 0
+    assert detail.page_pairs(acts, bls, filters, 3, 50).count() == 0
     with pytest.raises(ValueError):
-        detail.page_of(rows, 0, 50)
+        detail.page_pairs(acts, bls, filters, 0, 50)
 
 
 def test_empty_report_reads_one_page(spark):
@@ -152,17 +154,30 @@ def test_search_count_without_pairs_equals_searching_pairs(spark):
         assert got == want, text
 
 
-def test_deep_pages_number_the_report_and_agree_with_top_k(spark, monkeypatch):
-    rows = spark.createDataFrame(
-        [(a, b) for a in range(1, 30) for b in range(1, 1 + a % 4)] + [(5, 1)],
-        "activity_id long, bill_id long",
-    ).repartition(4)
-    cols = ["row_number", "activity_id", "bill_id"]
-    top_k = [tuple(r) for r in detail.page_of(rows, 3, 10).select(*cols).orderBy("row_number").collect()]
-    monkeypatch.setattr(detail, "TOP_K_MAX_ROWS", 5)
-    numbered = [tuple(r) for r in detail.page_of(rows, 3, 10).select(*cols).orderBy("row_number").collect()]
-    assert [r[0] for r in numbered] == list(range(21, 31))
-    assert numbered == top_k
+@pytest.mark.parametrize("text", [None, "leak"])
+def test_shallow_deep_and_searched_pages_equal_the_sorted_report(spark, text):
+    # Ids far apart, below zero, missing and repeated; bills repeat with other amounts.
+    ids = [-7, 3, 3, 4, 1 << 23, (1 << 23) + 1, 1 << 45, (1 << 45) + 9, None]
+    acts = [(i, f"a{n % 3}", "Gas LEAK" if n % 4 == 0 else "visit") for n, i in enumerate(ids)]
+    bls = [(b, f"a{b % 4}", "leak" if b % 5 == 0 else "DOM") for b in [*range(1, 40), 5, 8, 8, 1 << 50]]
+    a = activities(spark, [dict(activity_id=i, Area_Cd=area, Description=d) for i, area, d in acts])
+    b = bills(spark, [dict(bill_id=i, AREA=area, Cust_Cl_Cd=c, Billing_Month=MONTH) for i, area, c in bls])
+    pairs = [(i, j) for i, x, d in acts for j, y, c in bls if x == y and (not text or "leak" in (d + "|" + c).lower())]
+    want = [(n, *p) for n, p in enumerate(sorted(pairs, key=lambda p: (p[0] is not None, p[0] or 0, p[1])), 1)]
+    for page in (1, 3, -(-len(want) // 10), len(want)):
+        got = detail.page_pairs(a, b, ReportFilters.of(MONTH), page, 10, text).drop("copy").collect()
+        assert [tuple(r) for r in got] == want[(page - 1) * 10 : page * 10]
+
+
+def test_served_page_shows_each_copy_of_a_repeated_bill(spark):
+    acts = activities(spark, [dict(activity_id=1, Area_Cd="a1"), dict(activity_id=2, Area_Cd="a1")])
+    amounts = [Decimal("1.00"), Decimal("2.00"), Decimal("2.00")]
+    bls = bills(spark, [dict(bill_id=7, AREA="a1", Billing_Month=MONTH, Gas_Charges=g) for g in amounts])
+    page = detail.serve_page(acts, bls, ReportFilters.of(MONTH), 1, 10).collect()
+    assert [(r.row_number, r.activity_id, r.bill_id, r.total_records) for r in page] == [(n, 1 + n // 4, 7, 6) for n in range(1, 7)]
+    assert sorted((r.activity_id, r.Gas_Charges) for r in page) == [
+        (i, g) for i in (1, 2) for g in ("1.00", "2.00", "2.00")
+    ]
 
 
 def test_exported_option_lists_cap_each_parent_at_a_hundred(spark):

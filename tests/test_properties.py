@@ -85,11 +85,12 @@ def test_count_and_every_level_agree(spark, acts, bls):
 @given(acts=act_rows, bls=bill_rows, size=st.sampled_from([10, 25]))
 def test_pages_are_disjoint_and_cover_the_report(spark, acts, bls, size):
     a, b = _tables(spark, acts, bls)
-    rows = detail.detail_rows(a, b, ReportFilters.of("202506")).select("activity_id", "bill_id")
+    filters = ReportFilters.of("202506")
+    rows = detail.detail_rows(a, b, filters).select("activity_id", "bill_id")
     n = rows.count()
     seen = []
     for page in range(1, n // size + 2):
-        seen += [(r.row_number, r.activity_id, r.bill_id) for r in detail.page_of(rows, page, size).collect()]
+        seen += [(r.row_number, r.activity_id, r.bill_id) for r in detail.page_pairs(a, b, filters, page, size).collect()]
     assert [s[0] for s in seen] == list(range(1, n + 1))
     assert sorted((s[1], s[2]) for s in seen) == sorted((r.activity_id, r.bill_id) for r in rows.collect())
     assert [(s[1], s[2]) for s in seen] == sorted((s[1], s[2]) for s in seen)
