@@ -130,19 +130,29 @@ def _similar_paragraphs(docs: DataFrame, units: DataFrame, percent: int) -> Data
     placed = met.join(found.toDF("print", "found"), "print", "left").withColumn("component", F.coalesce("found", "print"))
     placed = stage(placed.join(found.toDF("pivot", "main"), "pivot", "left").withColumn("main", F.coalesce("main", "pivot")), "placed")
     mixed = placed.where(F.col("component") != F.col("main")).select("band").distinct()
-    return links.union(_links_in_blocks(texts, placed.join(mixed, "band", "left_semi").select("band", "print"), percent))
+    placed = placed.join(mixed, "band", "left_semi").select("band", "print", (F.col("component") != F.col("main")).alias("apart"))
+    return found.union(_links_in_blocks(texts, placed, percent))
 
 
 def _links_in_blocks(texts: DataFrame, met: DataFrame, percent: int) -> DataFrame:
-    """Compare all paragraphs of each band, and return links that connect the same ones as all similar pairs do.
+    """Compare each band's paragraphs that stand ``apart`` with all of the band.
 
-    A band's paragraphs are dealt to blocks, and every two blocks meet in a
-    group of their own, so no task grows with the band. Each group returns at
-    most one link for each paragraph.
+    The others are connected already. Both kinds are dealt to blocks, and every
+    two blocks of which one stands apart meet in a group of their own, so no
+    task grows with the band. Each group returns at most one link for each
+    paragraph; these connect the same paragraphs as all similar pairs do.
     """
-    sizes = met.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("blocks"))
-    dealt = met.join(sizes, "band").withColumn("own", F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    sizes = met.groupBy("band").agg(F.count_if(~F.col("apart")).alias("joined"), F.count_if("apart").alias("loose"))
+    whole = F.col("joined") + F.col("loose") <= _BLOCK  # one block holds the band
+    blocks = {c: F.ceil(F.col(c) / _BLOCK).cast("int") for c in ("joined", "loose")}
+    dealt = met.join(sizes.select("band", whole.alias("whole"), *(n.alias(c) for c, n in blocks.items())), "band")
+    place = F.xxhash64("print")
+    own = F.when(F.col("apart"), F.col("joined") + F.pmod(place, F.col("loose"))).otherwise(F.pmod(place, F.col("joined")))
+    partners = F.sequence(F.when(F.col("apart"), 0).otherwise(F.col("joined")), F.col("joined") + F.col("loose") - 1)
+    dealt = dealt.withColumn("own", F.when(F.col("whole"), 0).otherwise(own).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.when(F.col("whole"), F.array(F.lit(0))).otherwise(partners)))
+    # Two blocks that meet are also compared within, so a block meets itself only where it is the only one.
+    dealt = dealt.where((F.col("own") != F.col("other")) | (F.col("joined") + F.col("loose") == 1) | F.col("whole"))
     dealt = dealt.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "print")
     groups = dealt.join(texts.withColumnRenamed("row_key", "print"), "print")
 
