@@ -97,6 +97,19 @@ def test_passages_planted_anywhere_are_found(spark):
     assert left[0].text == " ".join(texts[0]) and len(left[1].text) < len(" ".join(texts[1])) and left[1].n_chars == len(left[1].text)
 
 
+@pytest.mark.parametrize("block", [2, 100])
+def test_paragraphs_that_stand_apart_meet_their_whole_band(spark, monkeypatch, block):
+    monkeypatch.setattr(substring_dedup, "_BLOCK", block)
+    # Made-up paragraphs: one family of five, one of two, and two without a copy.
+    family = [0, 0, 0, 0, 1, 1, 0, 2, 3]
+    texts = [(i, " ".join(f"w{f}x{k}" for k in range(40)) + f" end{i}") for i, f in enumerate(family)]
+    met = spark.createDataFrame([(7, i, i > 3) for i in range(len(family))], "band long, print long, apart boolean")
+    links = substring_dedup._links_in_blocks(spark.createDataFrame(texts, "row_key long, text string"), met, 80)
+    known = spark.createDataFrame([(1, 0), (2, 0), (3, 0)], "a long, b long")
+    found = {r.node: r.component for r in connected_components(known.union(links)).collect()}
+    assert found == {0: 0, 1: 0, 2: 0, 3: 0, 6: 0, 4: 4, 5: 4}
+
+
 def test_benchmark_items_are_found_and_clean_documents_left(spark):
     rng = random.Random(3)
     items = [invented(rng, n) for n in (6, 15, 30, 58, 140)]
