@@ -1,12 +1,16 @@
 """Find and remove passages that repeat across documents.
 
-Paragraphs (lines) are compared by MinHash banding: similar ones very likely
-agree in at least one band, and those that do are then compared exactly. A
-passage can also be pasted into the middle of a paragraph, so long paragraphs
-are cut once more at words that are the smallest by hash among their
-neighbours; the same passage is cut alike wherever it stands, and its pieces
-are found by equality. Repeats are clustered, the first occurrence of each
-cluster stays, and touching pieces are joined to one span.
+Every run of ``min_words`` words that two documents share is found, wherever
+it stands and however its lines break; overlapping runs make up the whole
+passage. Only runs around a few repeated words can be shared: each run is
+named after the smallest hash of the short word groups in it, its anchor, and
+runs whose anchor occurs once are left out early. Equal runs have equal
+anchors, so they meet in one place.
+
+Paragraphs (lines) that differ a little are compared by MinHash banding:
+similar ones very likely agree in at least one band, and those that do are
+then compared exactly. The first occurrence stays, and what touches is joined
+to one span.
 """
 
 from __future__ import annotations
@@ -22,13 +26,16 @@ from pyspark.sql import functions as F
 from billsight.llm.components import connected_components
 from billsight.llm.ngram_join import similar_pairs
 from billsight.llm.staging import small_side, stage
-from billsight.llm.wordhash import lists, mix, run_hashes, shingles_of, signed, text_slices, words_of
+from billsight.llm.wordhash import Words, lists, mix, run_hashes, shingles_of, signed, text_slices, words_of
 
 _SHINGLE = 5
 _ROWS = 2  # MinHash values to a band
 _BLOCK = 500  # paragraphs compared at once, with as many others
-_REACH = 5  # a cut is the smallest word among so many on either side
+_ANCHOR = 8  # words in an anchor
+_FILTER_BITS = 28  # at most 32 MB are sent to every executor
+_CHUNK_BITS = 19
 _UNITS = "doc_id long, row_key long, first int, last int, start int, `end` int, print long, bands array<long>"
+_SPAN = ["doc_id", "row_key", "first", "last", "start", "end", "removed", "first_doc_id"]
 
 
 def bands_for(similarity: float, recall: float, rows: int = _ROWS) -> int:
@@ -36,8 +43,100 @@ def bands_for(similarity: float, recall: float, rows: int = _ROWS) -> int:
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity**rows)))
 
 
+def _runs(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word of every run of ``min_words`` words within a row, its anchor, and where a new group of runs begins.
+
+    Neighbours with one anchor make a group. All runs of a group overlap.
+    """
+    size = min(_ANCHOR, min_words)
+    reach, count = min_words - size + 1, len(words.hash) - min_words + 1
+    if count <= 0:
+        none = np.zeros(0, np.int64)
+        return none, none.astype(np.uint64), none
+    places = np.arange(len(words.hash) - size + 1)
+    grams = run_hashes(words, places, places + size)
+    anchor = reduce(np.minimum, (grams[i : i + count] for i in range(reach)))
+    row = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+    first = np.flatnonzero(row[:count] == row[min_words - 1 :])
+    anchor = anchor[first]
+    opens = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (row[first[1:]] != row[first[:-1]]))[: len(first)])
+    since = np.arange(len(first)) - np.repeat(opens, np.diff(np.append(opens, len(first))))
+    return first, anchor, np.flatnonzero(since % reach == 0)
+
+
+def _repeated_anchors(docs: DataFrame, min_words: int) -> np.ndarray:
+    """A bit for the low bits of each anchor that occurs more than once; others may share its bit."""
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch.column("text")):
+                _, anchor, opens = _runs(words_of(part), min_words)
+                yield pa.RecordBatch.from_arrays([pa.array(signed(anchor[opens]))], names=["anchor"])
+
+    counts = docs.select("text").mapInArrow(of, "anchor long").groupBy("anchor").count()
+    repeated = stage(counts.where("count > 1").select("anchor"), "anchors")
+    bits = min(_FILTER_BITS, max(_CHUNK_BITS, (64 * repeated.count()).bit_length()))
+    places = repeated.select(F.col("anchor").bitwiseAND(F.lit((1 << bits) - 1)).alias("place")).distinct()
+
+    def pack(table: pa.Table) -> pa.Table:
+        place = table["place"].to_numpy()
+        held = np.zeros(1 << _CHUNK_BITS, bool)
+        held[place & (len(held) - 1)] = True
+        return pa.table({"chunk": [int(place[0]) >> _CHUNK_BITS], "held": [np.packbits(held, bitorder="little").tobytes()]})
+
+    found = np.zeros((1 << bits - _CHUNK_BITS, 1 << _CHUNK_BITS - 3), np.uint8)
+    chunks = places.withColumn("chunk", F.shiftright("place", _CHUNK_BITS)).groupBy("chunk").applyInArrow(pack, "chunk long, held binary")
+    for row in chunks.toLocalIterator():
+        found[row.chunk] = np.frombuffer(row.held, np.uint8)
+    return found.ravel()
+
+
+def _shared_runs(docs: DataFrame, min_words: int) -> DataFrame:
+    """Spans of words that another document holds word for word, in parts that overlap."""
+    shared = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(docs, min_words))
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = shared.value
+        for batch in batches:
+            for part in text_slices(batch.column("text")):
+                words = words_of(part)
+                first, anchor, opens = _runs(words, min_words)
+                place = anchor[opens] & np.uint64(8 * len(held) - 1)
+                known = (held[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                counts = np.diff(np.append(opens, len(first)))
+                first, opens, counts = first[np.repeat(known, counts)], opens[known], counts[known]
+                leads = first[np.cumsum(counts) - counts]
+                own = np.searchsorted(words.first, leads, side="right") - 1
+                base = np.repeat(part.offsets[own], counts)
+                rows = pa.array(part.first_row + own)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(signed(anchor[opens])),
+                        batch.column("doc_id").take(rows),
+                        batch.column("row_key").take(rows),
+                        pa.array((leads - words.first[own]).astype(np.int32)),
+                        lists(signed(run_hashes(words, first, first + min_words)), counts),
+                        lists((words.start[first] - base).astype(np.int32), counts),
+                        lists((words.end[first + min_words - 1] - base).astype(np.int32), counts),
+                    ],
+                    names=["anchor", "doc_id", "row_key", "lead", "prints", "starts", "ends"],
+                )
+
+    columns = "anchor long, doc_id long, row_key long, lead int, prints array<long>, starts array<int>, ends array<int>"
+    # All that follows groups by the anchor and more, so the runs are shuffled once.
+    runs = docs.mapInArrow(of, columns).repartition("anchor").select("*", F.posexplode("prints").alias("at", "print"))
+    runs = runs.select("anchor", "doc_id", "row_key", "lead", "at", "print", F.get("starts", "at").alias("start"), F.get("ends", "at").alias("end"))
+    equal = Window.partitionBy("anchor", "print")
+    runs = runs.select("*", *(f.over(equal).alias(n) for n, f in (("low", F.min("row_key")), ("high", F.max("row_key")), ("first_doc_id", F.min("doc_id")))))
+    runs = runs.where(F.col("low") != F.col("high")).withColumn("removed", ~F.col("doc_id").eqNullSafe(F.col("first_doc_id")))
+    return runs.groupBy("anchor", "row_key", "lead", "removed").agg(
+        F.min("doc_id").alias("doc_id"), F.min(F.col("lead") + F.col("at")).alias("first"), F.max(F.col("lead") + F.col("at") + min_words).alias("last"),
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id"),
+    ).select(*_SPAN)
+
+
 def _units(docs: DataFrame, min_words: int, bands: int) -> DataFrame:
-    """Paragraphs of at least ``min_words`` words, with bands, and the pieces of the longer ones, without."""
+    """Paragraphs of at least ``min_words`` words, with their bands."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,29 +164,19 @@ def _units(docs: DataFrame, min_words: int, bands: int) -> DataFrame:
                     values[:, k // _ROWS] = mix(values[:, k // _ROWS] + np.minimum.reduceat(hashed, edges)[::2])
                 values += np.arange(bands, dtype=np.uint64)
 
-                # Cuts: words smaller than all others within reach. Runs of equal words have none.
-                padded = np.pad(words.hash, _REACH, constant_values=np.iinfo(np.uint64).max)
-                near = [padded[i : i + count] for i in range(2 * _REACH + 1) if i != _REACH]
-                cut = words.hash < reduce(np.minimum, near)
-                piece = np.flatnonzero(cut | opens)
-                stop = np.append(piece[1:], count)
-                inside = cut[piece] & np.append(cut[piece[1:]] & ~opens[piece[1:]], False)
-                piece, stop = piece[inside], stop[inside]
-
-                starts, stops = np.concatenate([first, piece]), np.concatenate([last, stop])
-                own = row[starts]
+                own = row[first]
                 base = words.first[own]
                 rows = pa.array(part.first_row + own)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").take(rows),
                         batch.column("row_key").take(rows),
-                        pa.array((starts - base).astype(np.int32)),
-                        pa.array((stops - base).astype(np.int32)),
-                        pa.array((words.start[starts] - part.offsets[own]).astype(np.int32)),
-                        pa.array((words.end[stops - 1] - part.offsets[own]).astype(np.int32)),
-                        pa.array(signed(run_hashes(words, starts, stops))),
-                        lists(signed(values.ravel()), np.repeat([bands, 0], [len(first), len(piece)])),
+                        pa.array((first - base).astype(np.int32)),
+                        pa.array((last - base).astype(np.int32)),
+                        pa.array((words.start[first] - part.offsets[own]).astype(np.int32)),
+                        pa.array((words.end[last - 1] - part.offsets[own]).astype(np.int32)),
+                        pa.array(signed(run_hashes(words, first, last))),
+                        lists(signed(values.ravel()), np.full(len(first), bands)),
                     ],
                     names=["doc_id", "row_key", "first", "last", "start", "end", "print", "bands"],
                 )
@@ -113,15 +202,14 @@ def _paragraph_texts(docs: DataFrame, units: DataFrame, prints: DataFrame) -> Da
 
 def _similar_paragraphs(docs: DataFrame, units: DataFrame, percent: int) -> DataFrame:
     """Links between the prints of different paragraphs that are similar enough."""
-    paragraphs = units.where(F.size("bands") > 0)
-    banded = paragraphs.select("print", F.explode("bands").alias("band"))
+    banded = units.select("print", F.explode("bands").alias("band"))
     full = banded.groupBy("band").agg(F.min("print").alias("low"), F.max("print").alias("high")).where(F.col("low") != F.col("high"))
     met = stage(banded.join(small_side(stage(full.select("band"), "bands")), "band").groupBy("band", "print").count(), "met")
     # The commonest paragraph of a band is the likeliest source of the others.
     pivots = met.groupBy("band").agg(F.max(F.struct("count", "print"))["print"].alias("pivot"))
     met = stage(met.select("band", "print").join(pivots, "band"), "met")
     prints = stage(met.select("print").distinct(), "prints")
-    texts = _paragraph_texts(docs, paragraphs, prints)
+    texts = _paragraph_texts(docs, units, prints)
     members = prints.withColumn("row_key", F.col("print"))
     pairs = met.where(F.col("pivot") != F.col("print")).select(F.col("pivot").alias("a"), F.col("print").alias("b")).distinct()
     links = similar_pairs(texts, members, pairs, _SHINGLE, percent)
@@ -189,6 +277,8 @@ def _links_in_blocks(texts: DataFrame, met: DataFrame, percent: int) -> DataFram
 def repeated_passages(docs: DataFrame, min_words: int = 20, percent: int = 80, recall: float = 0.99) -> DataFrame:
     """Spans of at least ``min_words`` words that occur in more than one document, the same or nearly so.
 
+    Word for word, every such passage is found whole, also within or across lines.
+
     ``docs`` needs doc_id and text. Returns per span: doc_id, start and end
     (bytes of the UTF-8 text), words, removed (false where the passage occurs
     first, by doc_id), first_doc_id, the document that keeps it, and row_key,
@@ -199,15 +289,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, percent: int = 80, r
     """
     docs = docs.select("doc_id", "text").withColumn("row_key", F.xxhash64("doc_id", "text"))
     units = _units(docs, min_words, bands_for(percent / 100, recall))
-    found = connected_components(_similar_paragraphs(docs, units, percent)).toDF("print", "component")
-    # First by print, as most occur once; then near-copies join.
-    spans = units.groupBy("print").agg(F.min("row_key").alias("low"), F.max("row_key").alias("high"), F.min("doc_id").alias("first_doc_id"))
-    spans = spans.join(found, "print", "left").where((F.col("low") != F.col("high")) | F.col("component").isNotNull())
-    spans = stage(spans.withColumn("component", F.coalesce("component", "print")), "repeats")
-    kept = spans.groupBy("component").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.min("first_doc_id").alias("first_doc_id"))
-    kept = spans.select("print", "component").join(kept.where(F.col("low") != F.col("high")), "component")
-    repeats = units.drop("bands").join(small_side(stage(kept.select("print", "first_doc_id"), "kept")), "print")
-    repeats = repeats.withColumn("removed", ~F.col("doc_id").eqNullSafe(F.col("first_doc_id")))
+    found = stage(connected_components(_similar_paragraphs(docs, units, percent)).toDF("print", "component"), "similar")
+    copies = units.drop("bands").join(small_side(found), "print")
+    kept = copies.groupBy("component").agg(F.min("row_key").alias("low"), F.max("row_key").alias("high"), F.min("doc_id").alias("first_doc_id"))
+    kept = stage(kept.where(F.col("low") != F.col("high")).select("component", "first_doc_id"), "kept")
+    copies = copies.join(small_side(kept), "component").withColumn("removed", ~F.col("doc_id").eqNullSafe(F.col("first_doc_id")))
+    repeats = copies.select(*_SPAN).union(_shared_runs(docs, min_words))
 
     # Join what touches or overlaps. A window holds the passages of one document.
     order = Window.partitionBy("row_key", "removed").orderBy("first", "last")

@@ -97,6 +97,24 @@ def test_passages_planted_anywhere_are_found(spark):
     assert left[0].text == " ".join(texts[0]) and len(left[1].text) < len(" ".join(texts[1])) and left[1].n_chars == len(left[1].text)
 
 
+@pytest.mark.parametrize("length", [20, 21, 34, 60])
+def test_shared_passages_are_cut_whole_in_lines_and_across_them(spark, length):
+    rng = random.Random(length)
+    rows, expected = [], {}
+    for i in range(0, 60, 2):
+        passage = invented(rng, length)
+        # Made-up passages: in a running line, or in short lines that break elsewhere in each copy.
+        for number, step in ((i, 7), (i + 1, 9 if i % 4 else 1000)):
+            lines = "\n".join(" ".join(passage[k : k + step]) for k in range(0, length, step))
+            before, after = (" ".join(invented(rng, rng.randint(0, 40))) for _ in range(2))
+            rows.append((number, f"{before} {lines} {after}", 0, ""))
+            expected[number] = (len(before) + 1, len(before) + 1 + len(lines), length, number != i, i)
+    docs = spark.createDataFrame(rows, DOCS)
+    found = substring_dedup.repeated_passages(docs).collect()
+    assert len(found) == len(rows)
+    assert {r.doc_id: (r.start, r.end, r.words, r.removed, r.first_doc_id) for r in found} == expected
+
+
 @pytest.mark.parametrize("block", [2, 100])
 def test_paragraphs_that_stand_apart_meet_their_whole_band(spark, monkeypatch, block):
     monkeypatch.setattr(substring_dedup, "_BLOCK", block)
