@@ -1,11 +1,15 @@
-"""Near-duplicate embeddings by sorted projection passes.
-
-In each pass every vector gets a string of random bits, one for each side of
-a random plane it can lie on. Close vectors share long beginnings, so after
-sorting by the bits they stand near each other, and each is compared with a
-few neighbours before it. A pair that one pass parts is met in another. The
-verified pairs of all passes make the families; within a family all vectors
-are then compared block by block, so the number of links is exact there.
+"""Near-duplicate embeddings: all pairs in most labels, sorted projection passes in very large ones.
+
+A label's vectors are dealt to blocks, and every two blocks are compared. In a
+label with so many rows that this takes more copies of them than passes do,
+every vector gets a string of random bits in each pass, one for each side of a
+random plane it can lie on. The planes go through the label's mean, as vectors
+that point in similar directions would else lie on one side. Close vectors
+share long beginnings, so after sorting by the bits they stand near each other,
+and each is compared with a few neighbours before it. How many passes that
+takes is measured on the label's own rows. The verified pairs make the
+families; within a family all vectors are then compared block by block, so the
+number of links is exact there.
 """
 
 from __future__ import annotations
@@ -18,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsight.llm.components import connected_components
-from billsight.llm.staging import stage
+from billsight.llm.staging import small_side, stage
 from billsight.llm.wordhash import lists
 
 _BITS = 60
 _BLOCK = 1000
+_TRIALS = 4  # passes that measure how well the planes part a label
 
 
 def passes_for(rows: int, window: int, cosine: float, recall: float) -> int:
@@ -48,17 +53,49 @@ def _by_size(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(sizes == size))
 
 
-def _with_bits(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
+def _with_bits(vectors: DataFrame, seed: int) -> DataFrame:
+    """Add the bits of as many passes as ``passes`` says, by planes through ``centre``."""
+
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _by_size(batch, "vector"):
-                unit = _unit(part.column("vector"))
-                planes = np.random.default_rng([seed, unit.shape[1]]).normal(size=(unit.shape[1], passes * _BITS))
-                sides = (unit @ planes > 0).reshape(len(unit), passes, _BITS)
-                bits = sides @ (1 << np.arange(_BITS - 1, -1, -1, dtype=np.int64))
-                yield pa.RecordBatch.from_arrays([*part.columns, lists(bits.ravel(), np.full(len(unit), passes))], names=[*part.schema.names, "bits"])
+            for same in _by_size(batch, "vector"):
+                wanted = same.column("passes").to_numpy()
+                for passes in np.unique(wanted):
+                    part = same.filter(pa.array(wanted == passes))
+                    centre = part.column("centre").flatten().to_numpy().reshape(len(part), -1)
+                    unit, bits = _unit(part.column("vector")) - centre, np.zeros((len(part), passes), np.int64)
+                    for k in range(passes):
+                        planes = np.random.default_rng([seed, unit.shape[1], k]).normal(size=(unit.shape[1], _BITS))
+                        bits[:, k] = (unit @ planes > 0) @ (1 << np.arange(_BITS - 1, -1, -1, dtype=np.int64))
+                    columns = [part.column(c) for c in ("print", "label", "vector")]
+                    yield pa.RecordBatch.from_arrays([*columns, lists(bits.ravel(), np.full(len(part), passes))], names=["print", "label", "vector", "bits"])
+
+    return vectors.select("print", "label", "vector", "centre", "passes").mapInArrow(of, "print long, label int, vector array<double>, bits array<long>")
 
-    return vectors.mapInArrow(of, "print long, label int, vector array<double>, bits array<long>")
+
+def _measured_passes(large: DataFrame, window: int, cosine: float, recall: float, seed: int) -> DataFrame:
+    """For each label and length: the mean of its unit vectors, and the passes that find a pair at the threshold.
+
+    ``passes`` is NULL where comparing all pairs takes fewer copies of the rows.
+    """
+    keys = ["label", "size"]
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    parts = large.withColumn("norm", norm).select(*keys, "norm", F.posexplode("vector").alias("at", "x"))
+    means = parts.groupBy(*keys, "at").agg(F.avg(F.col("x") / F.col("norm")).alias("mean"), F.count(F.lit(1)).alias("rows"))
+    means = means.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("at", "mean")))["mean"].alias("centre"), F.max("rows").alias("rows"))
+    means = stage(means, "means")
+    trial = _with_bits(large.join(small_side(means), keys).withColumn("passes", F.lit(_TRIALS)), seed)
+    trial = trial.select("label", F.size("vector").alias("size"), F.posexplode("bits").alias("pass", "bits"))
+    trial = trial.withColumn("depth", F.explode(F.sequence(F.lit(1), F.lit(_BITS))))
+    runs = trial.groupBy(*keys, "pass", "depth", F.expr(f"shiftright(bits, {_BITS} - depth)").alias("begin")).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    # The rows that share so many leading bits with a row, on average over the rows.
+    runs = runs.groupBy(*keys, "depth").agg((F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("run"))
+    depths = runs.where(F.col("run") <= window).groupBy(*keys).agg(F.min("depth").alias("depth"))
+    spread = 1 - F.aggregate("centre", F.lit(0.0), lambda total, x: total + x * x)
+    agree = 1 - F.acos(F.greatest(F.lit(-1.0), 1 - (1 - cosine) / F.greatest(spread, F.lit(1e-9)))) / np.pi
+    passes = F.ceil(np.log(1 - recall) / F.log1p(-F.least(F.pow(agree, "depth"), F.lit(0.999))))
+    found = means.join(depths, keys, "left").withColumn("passes", passes)
+    return stage(found.select(*keys, "centre", F.when(F.col("passes") * _BLOCK < F.col("rows"), F.col("passes").cast("int")).alias("passes")), "passes")
 
 
 def _neighbour_links(ordered: DataFrame, window: int, cosine: float) -> DataFrame:
@@ -91,16 +128,39 @@ def _neighbour_links(ordered: DataFrame, window: int, cosine: float) -> DataFram
     return ordered.mapInArrow(of, "a long, b long")
 
 
-def _links_within(members: DataFrame, cosine: float) -> DataFrame:
-    """For each row of a component, the copies of it and of the vectors it is close to.
+def _in_blocks(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Deal the rows with equal keys to blocks; every two blocks i <= j meet in a group of their own.
 
-    A component's rows are dealt to blocks, and every two blocks meet in a
-    group of their own, so no group grows with the component.
+    So no group grows with the rows of a key.
     """
-    sizes = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("blocks"))
-    dealt = members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int"))
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("blocks"))
+    dealt = rows.join(sizes, keys).withColumn("own", F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int"))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = met.select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "print", "copies", "vector")
+    return met.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("other", "blocks")
+
+
+def _all_links(rows: DataFrame, cosine: float) -> DataFrame:
+    """Compare all vectors of a label and length; the links connect what all close pairs do."""
+
+    def connect(table: pa.Table) -> pa.Table:
+        unit, prints = _unit(table["vector"].combine_chunks()), table["print"].to_numpy()
+        near = unit @ unit.T >= cosine
+        np.fill_diagonal(near, False)
+        linked = np.flatnonzero(near.any(1))
+        near, prints = near[np.ix_(linked, linked)], prints[linked]
+        np.fill_diagonal(near, True)
+        lowest, before = np.arange(len(linked)), None
+        while len(linked) and (before is None or (lowest != before).any()):
+            before, lowest = lowest, np.where(near, lowest[None, :], len(linked)).min(1)
+        return pa.table({"a": prints, "b": prints[lowest]})
+
+    met = _in_blocks(rows, ["label", "size"]).select("label", "size", "i", "j", "print", "vector")
+    return met.groupBy("label", "size", "i", "j").applyInArrow(connect, "a long, b long")
+
+
+def _links_within(members: DataFrame, cosine: float) -> DataFrame:
+    """For each row of a component, the copies of it and of the vectors it is close to."""
+    met = _in_blocks(members, ["component"]).select("component", "i", "j", "own", "print", "copies", "vector")
 
     def count(table: pa.Table) -> pa.Table:
         unit, own = _unit(table["vector"].combine_chunks()), table["own"].to_numpy()
@@ -134,13 +194,23 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, window: int = 40, rec
     rows = rows.withColumn("print", F.when(F.coalesce(sound & F.col("label").isNotNull(), F.lit(False)), F.xxhash64("label", "vector")))
     usable = rows.where(F.col("print").isNotNull())
     counts = usable.groupBy("print").agg(F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("first"))
-    most = usable.groupBy("label").count().agg(F.max("count")).head()[0] or 0
-    passes = passes_for(most, window, cosine, recall)
-    distinct = stage(_with_bits(usable.select("print", "label", "vector").dropDuplicates(["print"]), passes, seed), "vectors")
-
-    passed = distinct.select("print", "label", "vector", F.posexplode("bits").alias("pass", "bits"))
-    ordered = passed.repartitionByRange("pass", "label", "bits", "print").sortWithinPartitions("pass", "label", F.size("vector"), "bits", "print")
-    components = connected_components(_neighbour_links(ordered, window, cosine))
+    distinct = stage(usable.select("print", "label", "vector", F.size("vector").alias("size")).dropDuplicates(["print"]), "vectors")
+
+    # Up to so many rows even the passes of evenly spread vectors take more copies than all pairs do.
+    limit = _BLOCK
+    while limit <= _BLOCK * passes_for(limit, window, cosine, recall):
+        limit += _BLOCK
+    large = stage(distinct.groupBy("label", "size").count().where(F.col("count") > limit).drop("count"), "large")
+    if large.isEmpty():
+        links = _all_links(distinct, cosine)
+    else:
+        measured = _measured_passes(distinct.join(small_side(large), ["label", "size"]), window, cosine, recall, seed)
+        sparse = small_side(stage(measured.where(F.col("passes").isNotNull()), "sparse"))
+        passed = _with_bits(distinct.join(sparse, ["label", "size"]), seed)
+        passed = passed.select("print", "label", "vector", F.posexplode("bits").alias("pass", "bits"))
+        ordered = passed.repartitionByRange("pass", "label", "bits", "print").sortWithinPartitions("pass", "label", F.size("vector"), "bits", "print")
+        links = _neighbour_links(ordered, window, cosine).union(_all_links(distinct.join(sparse, ["label", "size"], "left_anti"), cosine))
+    components = connected_components(links)
     members = stage(components.withColumnRenamed("node", "print").join(counts, "print").join(distinct.select("print", "vector"), "print"), "families")
     smallest = members.groupBy("component").agg(F.min("first").alias("family"))
     linked = members.select("print", "component").join(smallest, "component").join(_links_within(members, cosine), "print")

@@ -203,6 +203,21 @@ def test_vectors_match_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(200, 206))
 
 
+@pytest.mark.parametrize("block", [1000, 20])
+def test_close_vectors_are_found_where_all_point_one_way(spark, monkeypatch, block):
+    monkeypatch.setattr(embedding_dedup, "_BLOCK", block)
+    rng = np.random.default_rng(6)
+    # Made-up vectors of one label: unrelated ones have a cosine of about 0.7, the pairs one of about 0.95.
+    own = np.repeat(rng.normal(size=(2000, 64)), 2, axis=0) + rng.normal(scale=0.42, size=(4000, 64))
+    unit = own * 0.6 / 8 + np.eye(64)[0]
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    data = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(unit)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in embedding_dedup.near_vectors(data).collect()}
+    close = (unit @ unit.T >= 0.93).sum(1) - 1
+    assert (close > 0).sum() > 3000
+    assert sum(found.values()) >= 0.98 * close.sum()
+
+
 def test_classifiers_tell_held_out_rows_apart(spark):
     rng = random.Random(5)
     docs = []
