@@ -4,22 +4,21 @@ Every run of words as long as an item gets a 64-bit SimHash, and so does the
 item; similar runs differ in few bits. The bits are cut into four blocks. Two
 fingerprints within the radius have a block that differs in at most one bit,
 so a lookup of the blocks misses none of them. What is met is then compared
-by its shingles, of which those that many items share weigh less.
+by its shingles, of which those that many different items share weigh less.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from billsight.llm.staging import small_side, stage
-from billsight.llm.wordhash import Words, shingles_of, text_slices, words_of
+from billsight.llm.wordhash import Words, lists, run_hashes, shingles_of, signed, text_slices, words_of
 
 _SHINGLE = 5
 RADIUS = 7  # four blocks: at least one differs in 7 // 4 = 1 bit at most
@@ -55,26 +54,27 @@ class ItemIndex:
 
     ids: list[int]
     shingles: list[np.ndarray]
-    weights: dict[int, float]
+    weights: list[np.ndarray]
     lengths: np.ndarray
     # By window size: fingerprints, their items, where in the item they begin, and the items listed by each block's value.
     prints: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]]
 
     @classmethod
-    def of(cls, ids: list[int], texts: list[str]) -> ItemIndex:
+    def of(cls, items: list[Row]) -> ItemIndex:
+        """From rows of item_id, text and grams, the shingles with the number of items that hold each."""
         found: dict[int, list[tuple[int, int, int]]] = {}
-        shingles, lengths = [], []
-        for number, text in enumerate(texts):
-            words = next((words_of(part) for part in text_slices(pa.array([text]))), None)
+        shingles, weights, lengths = [], [], []
+        for number, item in enumerate(items):
+            words = next(words_of(part) for part in text_slices(pa.array([item.text])))
             count = len(words.hash)
             lengths.append(count)
-            shingles.append(np.unique(shingles_of(words, 0, count, _SHINGLE)))
+            shingles.append(np.array([g.gram for g in item.grams], np.int64).view(np.uint64))
+            weights.append(1 / np.array([g.items for g in item.grams]))
             if count:
                 size = _window(count)
                 ((_, prints),) = _fingerprints(words.hash, [size])
                 for start in {0, count - size}:
                     found.setdefault(size, []).append((int(prints[start]), number, start))
-        shared = Counter(int(g) for own in shingles for g in own)
         tables = {}
         for size, rows in found.items():
             prints = np.array([r[0] for r in rows], np.uint64)
@@ -84,14 +84,16 @@ class ItemIndex:
                 order = np.argsort(near, kind="stable")
                 blocks.append((np.searchsorted(near[order], np.arange(65537)), order // len(_NEAR)))
             tables[size] = (prints, np.array([r[1] for r in rows]), np.array([r[2] for r in rows]), blocks)
-        return cls(ids, shingles, {g: 1 / n for g, n in shared.items()}, np.array(lengths), tables)
+        return cls([i.item_id for i in items], shingles, weights, np.array(lengths), tables)
 
     def similarity(self, item: int, words: Words, first: int, last: int) -> float:
-        """Weighted Jaccard similarity of the item's shingles and those of words first..last-1."""
-        own, other = self.shingles[item], np.unique(shingles_of(words, first, last, _SHINGLE))
-        weigh = lambda grams: sum(self.weights.get(int(g), 1.0) for g in grams)
-        both = weigh(np.intersect1d(own, other, assume_unique=True))
-        return both / (weigh(own) + weigh(other) - both)
+        """Weighted Jaccard similarity of the item's shingles and those of words first..last-1.
+
+        Shingles that the item lacks weigh as much as its own do on average.
+        """
+        own, other = self.weights[item], np.unique(shingles_of(words, first, last, _SHINGLE))
+        both = np.isin(self.shingles[item], other, assume_unique=True)
+        return own[both].sum() / (own.sum() + (len(other) - both.sum()) * own.mean())
 
     def search(self, words: Words, threshold: float) -> Iterator[tuple[int, int, float]]:
         """(row, item, similarity) for every window that is similar enough to an item."""
@@ -122,6 +124,27 @@ class ItemIndex:
                                 yield own, items[fit], found
 
 
+def _weighed_items(benchmark: DataFrame) -> DataFrame:
+    """Items with words, as item_id, text and grams: their shingles, each with the number of different texts that hold it."""
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch.column("text")):
+                words = words_of(part)
+                own = [np.unique(shingles_of(words, words.first[r], words.first[r + 1], _SHINGLE)) for r in range(len(part))]
+                rows = batch.slice(part.first_row, len(part))
+                grams = lists(signed(np.concatenate(own)), [len(g) for g in own])
+                prints = pa.array(signed(run_hashes(words, words.first[:-1], words.first[1:])))
+                yield pa.RecordBatch.from_arrays([*rows.columns, prints, grams], names=["item_id", "text", "print", "grams"])
+
+    items = benchmark.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select("item_id", "text")
+    items = stage(items.mapInArrow(of, "item_id long, text string, print long, grams array<long>"), "items")
+    counts = items.dropDuplicates(["print"]).select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("items"))
+    held = items.dropDuplicates(["item_id", "print"]).select("item_id", "text", "print", F.explode("grams").alias("gram")).join(counts, "gram")
+    held = held.groupBy("item_id", "print").agg(F.first("text").alias("text"), F.collect_list(F.struct("gram", "items")).alias("grams"))
+    return stage(held.drop("print"), "weighed")
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Documents that hold a benchmark item, as rows of doc_id, item_id, similarity (the best place's) and row_key.
 
@@ -135,7 +158,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     spark, schema = docs.sparkSession, "doc_id long, item_id long, similarity double, row_key long"
 
     def search(items: list) -> DataFrame:
-        shared = spark.sparkContext.broadcast(ItemIndex.of([i.item_id for i in items], [i.text for i in items]))
+        shared = spark.sparkContext.broadcast(ItemIndex.of(items))
 
         def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = shared.value
@@ -156,7 +179,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
         return docs.mapInArrow(of, schema)
 
     found, block = spark.createDataFrame([], schema), []
-    for item in benchmark.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select("item_id", "text").toLocalIterator():
+    for item in _weighed_items(benchmark).toLocalIterator():
         block.append(item)
         if len(block) == _ITEMS_AT_ONCE:
             found, block = found.union(search(block)), []

@@ -145,6 +145,18 @@ def test_benchmark_items_are_found_and_clean_documents_left(spark):
     assert decontamination.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("at_once", [1, 2000])
+def test_changed_copies_of_items_listed_more_than_once_are_found(spark, monkeypatch, at_once):
+    monkeypatch.setattr(decontamination, "_ITEMS_AT_ONCE", at_once)
+    item = invented(random.Random(7), 59)
+    changed = [*item[:30], "changed", *item[31:]]
+    docs = spark.createDataFrame([(1, " ".join(changed), 0, "")], DOCS)
+    other = " ".join([*item[:55], *"this one ends differently".split()])
+    items = spark.createDataFrame([(i, " ".join(item)) for i in range(3)] + [(3, other)], "item_id long, text string")
+    found = {r.item_id: r.similarity for r in decontamination.benchmark_matches(docs, items).collect()}
+    assert {0, 1, 2} <= set(found) and min(found.values()) >= 0.8
+
+
 def test_tokens_agree_with_tiktoken_and_decode_to_the_text(spark, rows):
     import base64
 
