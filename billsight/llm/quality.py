@@ -139,7 +139,7 @@ def train_quality(labelled: DataFrame, waves: int = 256, width: float = 4.0, rid
     model = QualityModel(
         centre, spread, random.normal(size=(STATISTICS, waves)) / width, random.uniform(0, 2 * np.pi, waves),
         np.zeros(waves + 1), np.array([0.0, 1.0]), np.array([0.5, 0.5]),
-    )
+    )
     size = waves + 1
 
     def equations(batch: pa.RecordBatch, total: np.ndarray) -> None:

@@ -132,7 +132,7 @@ def _shared_runs(docs: DataFrame, min_words: int) -> DataFrame:
     return runs.groupBy("anchor", "row_key", "lead", "removed").agg(
         F.min("doc_id").alias("doc_id"), F.min(F.col("lead") + F.col("at")).alias("first"), F.max(F.col("lead") + F.col("at") + min_words).alias("last"),
         F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id"),
-    ).select(*_SPAN)
+    ).select(*_SPAN)
 
 
 def _units(docs: DataFrame, min_words: int, bands: int) -> DataFrame:
@@ -308,7 +308,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, percent: int = 80, r
         )
         .where(F.col("words") >= min_words)
         .select("doc_id", "start", "end", "words", "removed", "first_doc_id", "row_key")
-    )
+    )
 
 
 def without_repeated_passages(docs: DataFrame, min_words: int = 20, percent: int = 80) -> DataFrame:

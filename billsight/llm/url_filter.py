@@ -90,7 +90,7 @@ def judged_urls(
         steps = [
             HashingTF(numFeatures=features, binary=True, inputCol="_grams", outputCol="_features"),
             LogisticRegression(featuresCol="_features", probabilityCol="_chance", rawPredictionCol="_raw", predictionCol="_side", regParam=1e-3, maxIter=30),
-        ]
+        ]
         judged = Pipeline(stages=steps).fit(labelled).transform(parts.withColumn("_grams", grams))
         judged = judged.withColumn("block_score", vector_to_array("_chance")[1])
     return (

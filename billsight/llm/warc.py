@@ -152,7 +152,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 yield (
                     number and int(number), header["WARC-Target-URI"], kind, first and int(first), size, digest,
                     None if kind == "revisit" else payload,
-                )
+                )
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"]

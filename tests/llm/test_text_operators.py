@@ -190,7 +190,7 @@ def test_url_rules_and_model(spark):
     cases = {
         "http://X.Example.ORG/es/1?a": ("example.org/es/", "block"), "http://example.org/es": ("org/", "allow"),
         "http://notexample.org/es/": ("org/", "allow"), "http://org": (None, None), "no scheme": (None, None), None: (None, None),
-    }
+    }
     found = url_filter.judged_urls(spark.createDataFrame([(u, "clash") for u in [*urls, *cases]], "url string, host string")).collect()
     for row in found:
         if row.url in cases:
