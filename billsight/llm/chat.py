@@ -81,23 +81,30 @@ def turns_as_replies(turns: DataFrame) -> DataFrame:
     return stage(numbered.select("conv_id", "message_id", parent.alias("parent_id"), "role", "text", F.lit(0.0).alias("score")), "messages")
 
 
-def _reaches(messages: DataFrame) -> list[DataFrame]:
-    """For steps of 1, 2, 4, ... messages: which message is reached (``up``, NULL beyond the root), with the score and steps so far."""
+def _reaches(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """How messages lead to their roots, in steps of 1, 2, 4, ... messages, and the score and length of each whole way.
+
+    Each table of steps holds the message reached (``up``), with the score and
+    steps so far. A message that has reached its root takes no part in later rounds.
+    """
     own = messages.groupBy("conv_id", "message_id").agg(F.min(F.struct("parent_id", "score")).alias("m")).select("conv_id", "message_id", "m.*")
     known = own.select("conv_id", F.col("message_id").alias("parent_id"), F.col("message_id").alias("up"))
-    first = own.join(known, ["conv_id", "parent_id"], "left").select(
+    reach = own.join(known, ["conv_id", "parent_id"], "left").select(
         "conv_id", "message_id", "up", F.coalesce("score", F.lit(0.0)).cast("double").alias("total"), F.lit(1).alias("steps")
     )
-    levels, open_before = [stage(first, "reach")], None
-    while (still_open := levels[-1].where("up IS NOT NULL").count()) and still_open != open_before:
-        open_before = still_open
-        far = levels[-1].select("conv_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("steps").alias("on"))
-        longer = levels[-1].join(far, ["conv_id", "up"], "left").select(
-            "conv_id", "message_id", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("steps") + F.coalesce("on", F.lit(0))).alias("steps"),
+    reach = stage(reach, "reach")
+    levels, whole, under_way = [], reach.where("up IS NULL"), reach.where("up IS NOT NULL")
+    left, left_before = under_way.count(), None
+    while left and left != left_before:
+        levels.append(under_way)
+        far = whole.union(under_way).toDF("conv_id", "up", "next", "more", "on")
+        reach = under_way.join(far, ["conv_id", "up"]).select(
+            "conv_id", "message_id", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"), (F.col("steps") + F.col("on")).alias("steps")
         )
-        levels.append(stage(longer, "reach"))
-    return levels
+        reach = stage(reach, "reach")
+        whole, under_way = whole.union(reach.where("up IS NULL")), reach.where("up IS NOT NULL")
+        left, left_before = under_way.count(), left
+    return levels, whole
 
 
 def best_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
@@ -113,9 +120,10 @@ def best_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
     without conv_id or message_id, and replies that lead in a circle, have no
     path and are left out.
     """
-    levels = _reaches(messages.where("conv_id IS NOT NULL AND message_id IS NOT NULL"))
-    answered = levels[0].select("conv_id", F.col("up").alias("message_id")).where("message_id IS NOT NULL").distinct()
-    leaves = levels[-1].where("up IS NULL").join(answered, ["conv_id", "message_id"], "left_anti")
+    levels, whole = _reaches(messages.where("conv_id IS NOT NULL AND message_id IS NOT NULL"))
+    leaves = whole
+    if levels:
+        leaves = whole.join(levels[0].select("conv_id", F.col("up").alias("message_id")), ["conv_id", "message_id"], "left_anti")
     order = Window.partitionBy("conv_id").orderBy(F.desc(F.col("total") / F.col("steps")), F.desc("steps"), "message_id")
     chosen = leaves.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= keep)
     path = chosen.select("conv_id", F.col("message_id").alias("leaf"), "rank", "message_id", (F.col("steps") - 1).alias("place"))
@@ -123,7 +131,7 @@ def best_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
         # Every distance from the leaf is a sum of different powers of two, so each message is met once.
         above = F.struct(F.col("up").alias("message_id"), (F.col("place") - (1 << number)).alias("place"))
         both = F.filter(F.array(F.struct("message_id", "place"), above), lambda m: m.message_id.isNotNull())
-        path = path.join(level.where("up IS NOT NULL").select("conv_id", "message_id", "up"), ["conv_id", "message_id"], "left")
+        path = path.join(level.select("conv_id", "message_id", "up"), ["conv_id", "message_id"], "left")
         path = path.select("conv_id", "leaf", "rank", F.explode(both).alias("m")).select("conv_id", "leaf", "rank", "m.*")
     return path.join(messages.select("conv_id", "message_id", "role", "text"), ["conv_id", "message_id"]).drop("message_id")
 
