@@ -109,11 +109,13 @@ def officer_entry_report(entries: DataFrame) -> DataFrame:
         F.min("sent").alias("first"), (F.min("entry_id") != F.max("entry_id")).alias("again")
     )
     accepted = F.col("reason").isNull()
-    delay = F.datediff(F.col("submitted_at").cast("date"), strict_iso_date("activity_date"))
+    # Whatever the session's time zone, this shows the time of day in UTC.
+    utc = F.to_utc_timestamp("submitted_at", F.current_timezone())
+    delay = F.datediff(utc.cast("date"), strict_iso_date("activity_date"))
     return (
         first.select("first.*", "again")
         .withColumn("reason", rejection_reason())
-        .groupBy("submitted_by", F.date_format("submitted_at", "yyyyMM").alias("month"))
+        .groupBy("submitted_by", F.date_format(utc, "yyyyMM").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("forms"),
             F.count_if(accepted).alias("accepted"),

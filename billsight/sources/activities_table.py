@@ -7,12 +7,13 @@ twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billsight.operators.entries import accepted_activities, quarantined_forms
+from billsight.operators.entries import as_activities, forms
 from billsight.schema import ACTIVITIES, ACTIVITY_COLUMNS
 from billsight.sources.bills_table import read_table
+from billsight.sources.form_ledger import take_forms
 
 
 def conform_delivery(delivery: DataFrame) -> DataFrame:
@@ -55,14 +56,29 @@ def load_field_activities(spark: SparkSession, delivery: DataFrame, table_path:
     append_new_ids(spark, conform_delivery(delivery), table_path, "activity_id")
 
 
-def append_activity_entries(spark: SparkSession, entries: DataFrame, table_path: str, quarantine_path: str) -> None:
+def append_activity_entries(
+    spark: SparkSession,
+    entries: DataFrame,
+    table_path: str,
+    quarantine_path: str,
+    ledger_path: str | None = None,
+    since: Column | None = None,
+) -> None:
     """Append each accepted form once to the activity table and quarantine invalid forms.
 
-    A form's activity_id is its winning entry_id, fixed by the data, so a
-    rerun finds the ids already present and appends nothing.
+    All deliveries share the ledger of forms, by default the folder
+    ``<table_path>-forms``: a form that an earlier delivery brought is left out,
+    whichever submission comes now. Where it is known that none is older, only
+    forms first submitted from ``since`` on are looked up. After a stop, at
+    whatever point, running the job again completes it and repeats nothing.
     """
-    append_new_ids(spark, accepted_activities(entries), table_path, "activity_id")
-    append_new_ids(spark, quarantined_forms(entries), quarantine_path, "entry_id")
+    own = forms(entries).persist()
+    try:
+        taken = take_forms(spark, own, ledger_path or f"{table_path.rstrip('/')}-forms", since)
+        append_new_ids(spark, as_activities(taken.where(F.col("reason").isNull())), table_path, "activity_id")
+        append_new_ids(spark, taken.where(F.col("reason").isNotNull()), quarantine_path, "entry_id")
+    finally:
+        own.unpersist()
 
 
 def read_activity_table(spark: SparkSession, path: str) -> DataFrame:

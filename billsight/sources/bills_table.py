@@ -4,12 +4,12 @@ Each valid month ``yyyyMM`` has its own partition folder,
 ``billing_period=<month>``; rows whose month is missing or malformed share
 the partition ``billing_period=invalid``. ``Billing_Month`` itself is kept
 as a data column, so every value, '' and NULL included, reads back exactly.
-Jobs rewrite only the partitions they touch.
+Jobs rewrite only the months they touch, and switch them all at once
+(``sources.month_folders``).
 """
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.errors import AnalysisException
@@ -21,9 +21,8 @@ from billsight.functions.expressions import is_valid_month
 from billsight.operators.quality import rejected_bill_rows, valid_bill_rows
 from billsight.operators.restatements import current_versions
 from billsight.schema import BILL_COLUMNS, BILLS
-from billsight.session import work_path
+from billsight.sources.month_folders import PARTITION, current_months, read_months, write_months
 
-PARTITION = "billing_period"
 INVALID_PERIOD = "invalid"
 
 TABLE_SCHEMA = T.StructType([*BILLS.fields, T.StructField(PARTITION, T.StringType())])
@@ -51,7 +50,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 def read_bills_table(spark: SparkSession, path: str, month: str | None = None) -> DataFrame:
     """Bill rows of the table, optionally of one month (reads only its partition)."""
-    table = read_table(spark, path, TABLE_SCHEMA)
+    table = read_months(spark, path, TABLE_SCHEMA, None if month is None else [period_value(month)])
     if table is None:
         return spark.createDataFrame([], BILLS)
     if month is not None:
@@ -63,19 +62,11 @@ def _partitioned(rows: DataFrame) -> DataFrame:
     return rows.select(*BILL_COLUMNS).withColumn(PARTITION, period_of(F.col("Billing_Month")))
 
 
-def rebalanced(rows: DataFrame, column: str) -> DataFrame:
-    """Group rows by the partition column before a partitioned write.
-
-    Adaptive execution then sizes the write tasks: a month split over every
-    task would leave many small files, and a hot month in one task would
-    make it a straggler, so skewed months are split and small ones merged.
-    """
-    return rows.hint("rebalance", column)
-
-
 def write_bills_table(rows: DataFrame, path: str) -> None:
     """Write bill rows as a new bills table (fails if one exists at ``path``)."""
-    rebalanced(_partitioned(rows), PARTITION).write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
+    if current_months(rows.sparkSession, path)[0]:
+        raise ValueError(f"there is a bills table at {path} already")
+    write_months(_partitioned(rows), path)
 
 
 def touched_periods(rows: DataFrame) -> list[str]:
@@ -88,18 +79,6 @@ def touched_periods(rows: DataFrame) -> list[str]:
     return [r[0] for r in _partitioned(rows).select(PARTITION).distinct().collect()]
 
 
-def _append_new(rows: DataFrame, existing: DataFrame | None, key: str, path: str, partition: str | None) -> None:
-    """Append the rows whose ``key`` is not in ``existing``; reruns append nothing."""
-    if existing is not None:
-        rows = rows.join(existing.select(key).distinct(), key, "left_anti")
-    if partition:
-        rows = rebalanced(rows, partition)
-    writer = rows.write.mode("append")
-    if partition:
-        writer = writer.partitionBy(partition)
-    writer.parquet(path)
-
-
 def load_bill_extract(spark: SparkSession, extract: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Validate an extract, append its distinct valid rows and quarantine the rest.
 
@@ -109,60 +88,46 @@ def load_bill_extract(spark: SparkSession, extract: DataFrame, table_path: str,
     bill_id) are skipped, so a rerun changes nothing.
     """
     rows = extract.select(*BILL_COLUMNS)
+    quarantine_bills(spark, rows, quarantine_path)
     valid = _partitioned(valid_bill_rows(rows))
-    invalid = rejected_bill_rows(rows)
-    existing = read_table(spark, table_path, TABLE_SCHEMA)
-    if existing is not None:
-        existing = existing.where(F.col(PARTITION).isin(touched_periods(valid)))
-    _append_new(valid, existing, "bill_id", table_path, PARTITION)
-    quarantined = read_table(spark, quarantine_path, QUARANTINE_SCHEMA)
-    _append_new(invalid, quarantined, "bill_id", quarantine_path, None)
+    loaded = read_months(spark, table_path, TABLE_SCHEMA, touched_periods(valid))
+    write_months(valid if loaded is None else valid.join(loaded.select("bill_id").distinct(), "bill_id", "left_anti"), table_path)
+
+
+def quarantine_bills(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Append the rows that a load rejects, each with its reason; those already there are skipped."""
+    rejected, held = rejected_bill_rows(rows), read_table(spark, path, QUARANTINE_SCHEMA)
+    if held is not None:
+        rejected = rejected.join(held.select("bill_id").distinct(), "bill_id", "left_anti")
+    rejected.write.mode("append").parquet(path)
 
 
 def merge_restatements(
     spark: SparkSession, batch: DataFrame, table_path: str, periods: list[str] | None = None
 ) -> DataFrame:
-    """Merge a batch into a current-versions table; only touched partitions are rewritten.
+    """Merge a batch into a current-versions table; only touched months are rewritten.
 
-    The merged partitions are staged under the checkpoint folder first, since
-    a job cannot overwrite the files it reads. Returns the new contents of
-    the touched partitions (read from the staged copy), so callers can
-    derive from them without reading the table again. ``periods`` may pass
-    the batch's partition values when the caller already has them.
+    Returns the new contents of those months. ``periods`` may pass the batch's
+    partition values when the caller already has them.
     """
     batch = batch.select(*BILL_COLUMNS).where(F.col("Billing_Month").isNotNull())
-    current = read_table(spark, table_path, TABLE_SCHEMA)
-    if current is None:
-        first = rebalanced(_partitioned(current_versions(batch)), PARTITION)
-        first.write.mode("errorifexists").partitionBy(PARTITION).parquet(table_path)
-        return spark.read.schema(TABLE_SCHEMA).parquet(table_path)
     periods = touched_periods(batch) if periods is None else periods
-    affected = current.where(F.col(PARTITION).isin(periods)).select(*BILL_COLUMNS)
-    merged = _partitioned(current_versions(affected.unionByName(batch)))
-    staging = work_path(spark, "merge-staging")
-    rebalanced(merged, PARTITION).write.partitionBy(PARTITION).parquet(staging)
-    staged = spark.read.schema(TABLE_SCHEMA).parquet(staging)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(table_path)
-    return staged
+    current = read_months(spark, table_path, TABLE_SCHEMA, periods)
+    rows = batch if current is None else current.select(*BILL_COLUMNS).unionByName(batch)
+    write_months(_partitioned(current_versions(rows)), table_path, replaced=periods)
+    return read_months(spark, table_path, TABLE_SCHEMA, periods)
 
 
 def replace_bill_month(spark: SparkSession, extract: DataFrame, table_path: str, month: str) -> None:
     """Replace month ``month`` with the distinct extract rows of that month.
 
-    Only the month's partition folder is rewritten; other months' files are
-    not touched. Rerunning with the same extract gives the same table.
+    Other months' files are not touched. Rerunning with the same extract gives
+    the same table.
     """
     period = period_value(month)
-    existing = read_table(spark, table_path, TABLE_SCHEMA)
-    fresh = extract.select(*BILL_COLUMNS).where(F.col("Billing_Month") == F.lit(month)).distinct()
-    keep = None
+    rows = extract.select(*BILL_COLUMNS).where(F.col("Billing_Month") == F.lit(month)).distinct()
+    existing = read_months(spark, table_path, TABLE_SCHEMA, [period])
     if existing is not None:
         # Rows sharing the partition but not the month (only in the 'invalid' partition).
-        keep = existing.where(
-            (F.col(PARTITION) == F.lit(period)) & ~F.col("Billing_Month").eqNullSafe(F.lit(month))
-        ).select(*BILL_COLUMNS)
-    rows = fresh if keep is None else keep.unionByName(fresh)
-    staging = work_path(spark, "replace-staging")
-    rows.write.parquet(staging)
-    staged = spark.read.schema(BILLS).parquet(staging)
-    staged.write.mode("overwrite").parquet(os.path.join(table_path, f"{PARTITION}={period}"))
+        rows = rows.unionByName(existing.where(~F.col("Billing_Month").eqNullSafe(F.lit(month))).select(*BILL_COLUMNS))
+    write_months(_partitioned(rows), table_path, replaced=[period])

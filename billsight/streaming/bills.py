@@ -13,17 +13,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from billsight.functions.expressions import is_present
 from billsight.schema import BILLS
 from billsight.session import work_path
-from billsight.sources.bills_table import (
-    PARTITION,
-    merge_restatements,
-    period_of,
-    rebalanced,
-    touched_periods,
+from billsight.sources.bills_table import merge_restatements, period_of, touched_periods
+from billsight.sources.month_folders import PARTITION, read_months, write_months
+
+MONTH_TOTALS = T.StructType(
+    [
+        T.StructField("Billing_Month", T.StringType()),
+        T.StructField("Cust_Cl_Cd", T.StringType()),
+        T.StructField("bills", T.LongType()),
+        T.StructField("gas_charges", T.DecimalType(38, 2)),
+        T.StructField("total_scm", T.DecimalType(38, 3)),
+        T.StructField(PARTITION, T.StringType()),
+    ]
 )
 
 
@@ -87,8 +94,9 @@ def start_region_summary(
 
     The activities are reduced to weighted label paths once, written under
     the checkpoint folder, and read back as the stream's static side, so no
-    micro-batch rescans the activity table. Restart the stream after the
-    activity table changes.
+    micro-batch rescans the activity table. After the activity table has
+    changed, start anew over all bills, with a new checkpoint and result
+    folder: the sums so far rest on the old activities.
     """
     paths_path = work_path(spark, "region-paths")
     region_paths(activities).write.parquet(paths_path)
@@ -132,7 +140,7 @@ def start_current_bill_totals(
     Each micro-batch merges its rows into the current-versions table
     (latest extract per consumer and month; only the months the batch
     touches are rewritten), then recomputes the totals of those months from
-    it and overwrites just their result partitions. Both steps are
+    it and switches just their months in the result. Both steps are
     idempotent, so a replayed batch leaves the same tables. Everything runs
     on the JVM: the per-bill state is the current-versions table itself.
     """
@@ -143,13 +151,7 @@ def start_current_bill_totals(
         if not periods:
             return
         current = merge_restatements(spark, batch, current_table, periods)
-        (
-            rebalanced(month_class_totals(current.select(*BILLS.fieldNames())), PARTITION)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
-            .parquet(result_path)
-        )
+        write_months(month_class_totals(current), result_path, replaced=periods)
 
     return (
         _bill_stream(spark, landing_dir, files_per_batch)
@@ -161,4 +163,5 @@ def start_current_bill_totals(
 
 def read_current_bill_totals(spark: SparkSession, result_path: str) -> DataFrame:
     """The latest totals written by the stream."""
-    return spark.read.parquet(result_path).drop(PARTITION)
+    table = read_months(spark, result_path, MONTH_TOTALS)
+    return (spark.createDataFrame([], MONTH_TOTALS) if table is None else table).drop(PARTITION)

@@ -1,79 +1,32 @@
 """Streaming intake of data-entry form submissions into the activity table.
 
 Submissions arrive as Parquet files in a landing folder, in submitted_at
-order. Each micro-batch conforms its submissions and keeps, per
-``client_token``, the earliest one (ties to the smallest entry_id) with a
-``min`` over a struct. Tokens already taken by an earlier micro-batch are
-dropped: they are recorded in a tokens table partitioned by the month of
-their first submission, and since resubmissions arrive within an hour of the
-first, only the partitions covering that last hour are read.
-
-Accepted forms are appended to the activity table and invalid ones to the
-quarantine, each keyed on its id, and the tokens are recorded last. Every
-write skips what is already there, so a micro-batch replayed after a failure
-writes nothing twice, and the stream's checkpoint folder carries its
-progress across stops and restarts. All of it runs on the JVM.
+order. Each micro-batch is appended as a delivery is
+(``sources.activities_table``), with the same ledger of forms. Resubmissions
+arrive within an hour of the first, so only the ledger's months of that last
+hour are read. A micro-batch replayed after a failure writes nothing twice,
+and the stream's checkpoint folder carries its progress across stops and
+restarts. All of it runs on the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from billsight.operators.entries import as_activities, forms
 from billsight.schema import ENTRIES
-from billsight.sources.activities_table import append_new_ids
-from billsight.sources.bills_table import read_table, rebalanced
+from billsight.sources.activities_table import append_activity_entries
 
 # Resubmissions of a form arrive within this long of its first submission.
 WINDOW_SECONDS = 3600
 
-TOKENS = T.StructType(
-    [
-        T.StructField("client_token", T.StringType()),
-        T.StructField("first_submitted_at", T.TimestampType()),
-        T.StructField("first_month", T.StringType()),
-    ]
-)
-
-
-def recent_tokens(spark: SparkSession, tokens_path: str, since: Column) -> DataFrame | None:
-    """Tokens first submitted at or after ``since``, reading only their day partitions."""
-    tokens = read_table(spark, tokens_path, TOKENS)
-    if tokens is None:
-        return None
-    # A day of margin keeps the partition filter safe whatever the session time zone.
-    first_month = F.date_format(F.date_sub(F.to_date(since), 1), "yyyy-MM")
-    return tokens.where((F.col("first_month") >= first_month) & (F.col("first_submitted_at") >= since)).select(
-        "client_token"
-    )
-
 
-def intake_batch(spark: SparkSession, batch: DataFrame, table_path: str, quarantine_path: str, tokens_path: str) -> None:
+def intake_batch(spark: SparkSession, batch: DataFrame, table_path: str, quarantine_path: str, ledger_path: str) -> None:
     """Take one micro-batch of submissions into the activity table and quarantine."""
     # The window start is a scalar subquery, evaluated once when the scan runs.
     since = batch.select(F.min("submitted_at") - F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")).scalar()
-    batch_forms = forms(batch)
-    seen = recent_tokens(spark, tokens_path, since)
-    if seen is not None:
-        batch_forms = batch_forms.join(seen, "client_token", "left_anti")
-    batch_forms = batch_forms.persist()
-    try:
-        append_new_ids(spark, as_activities(batch_forms.where(F.col("reason").isNull())), table_path, "activity_id")
-        append_new_ids(spark, batch_forms.where(F.col("reason").isNotNull()), quarantine_path, "entry_id")
-        new_tokens = batch_forms.select(
-            "client_token",
-            F.col("submitted_at").alias("first_submitted_at"),
-            F.date_format("submitted_at", "yyyy-MM").alias("first_month"),
-        )
-        recorded = recent_tokens(spark, tokens_path, since)
-        if recorded is not None:
-            new_tokens = new_tokens.join(recorded, "client_token", "left_anti")
-        rebalanced(new_tokens, "first_month").write.mode("append").partitionBy("first_month").parquet(tokens_path)
-    finally:
-        batch_forms.unpersist()
+    append_activity_entries(spark, batch, table_path, quarantine_path, ledger_path, since)
 
 
 def start_entry_intake(
@@ -81,7 +34,7 @@ def start_entry_intake(
     landing_dir: str,
     table_path: str,
     quarantine_path: str,
-    tokens_path: str,
+    ledger_path: str,
     checkpoint_path: str,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
@@ -91,7 +44,7 @@ def start_entry_intake(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        intake_batch(spark, batch, table_path, quarantine_path, tokens_path)
+        intake_batch(spark, batch, table_path, quarantine_path, ledger_path)
 
     return (
         reader.parquet(landing_dir)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from billsight.operators import options
-from billsight.schema import ACTIVITY_COLUMNS, BILL_COLUMNS, DISPLAY_NAMES
-from billsight.sources import activities_table, bills_table, exports
+from billsight.schema import ACTIVITY_COLUMNS, BILL_COLUMNS, DISPLAY_NAMES, ENTRIES
+from billsight.sources import activities_table, bills_table, exports, month_folders
 from billsight.sources.jdbc import connection_from_env, range_predicates
 from billsight.sources.tables import read_entries
 from fixture_tables import activities, bills
@@ -78,10 +78,7 @@ def test_bill_load_quarantines_dedupes_and_reruns_unchanged(spark, tmp_path):
     assert _rows(loaded, ["bill_id", "AREA", "Billing_Month"]) == [(1, "a1", "202506"), (2, "a1 ", "202505")]
     reasons = _rows(spark.read.parquet(quarantine), ["bill_id", "reason"])
     assert reasons == [(3, "month_malformed"), (4, "area_missing"), (5, "month_missing"), (6, "month_malformed")]
-    assert sorted(n for n in os.listdir(table) if n.startswith("billing_period=")) == [
-        "billing_period=202505",
-        "billing_period=202506",
-    ]
+    assert sorted(month_folders.current_months(spark, table)[1]) == ["202505", "202506"]
     bills_table.load_bill_extract(spark, _extract(spark), table, quarantine)
     assert _rows(bills_table.read_bills_table(spark, table), BILL_COLUMNS) == _rows(loaded, BILL_COLUMNS)
     assert len(spark.read.parquet(quarantine).collect()) == 4
@@ -141,6 +138,72 @@ def test_entry_append_is_idempotent(spark, sf001, tmp_path):
     assert first[0] + first[1] == tokens
 
 
+def _submissions(spark, rows):
+    """Form submissions made up for the test, from (entry_id, client_token, minute, area_cd)."""
+    form = lambda area: (*[None] * 8, area, None, None, None, None, "2024-05-01", None)
+    start = dt.datetime(2024, 5, 3)
+    return spark.createDataFrame([(i, t, "officer", start + dt.timedelta(minutes=m), form(a)) for i, t, m, a in rows], ENTRIES)
+
+
+def test_a_form_sent_again_in_a_later_delivery_adds_no_row(spark, tmp_path):
+    table, quarantine = str(tmp_path / "acts"), str(tmp_path / "quarantine")
+    deliveries = [
+        [(1, "a", 0, "A1"), (2, "b", 1, None), (3, "c", 2, "A1")],
+        [(4, "a", 900_000, "A2"), (5, "b", 5, "A2"), (6, "d", 6, "A2"), (3, "c", 2, "A1")],
+        [(7, "c", 1, "A3"), (8, "d", 7, None)],
+    ]
+    for rows in deliveries:
+        activities_table.append_activity_entries(spark, _submissions(spark, rows), table, quarantine)
+    assert sorted(r.activity_id for r in spark.read.parquet(table).collect()) == [1, 3, 6]
+    assert [r.entry_id for r in spark.read.parquet(quarantine).collect()] == [2]
+
+
+@pytest.mark.parametrize("stop", [0, 1, 2])
+def test_a_delivery_that_stops_is_completed_by_a_rerun(spark, tmp_path, monkeypatch, stop):
+    """Stopped before the activities, before the quarantine, or when all is written."""
+    table, quarantine = str(tmp_path / "acts"), str(tmp_path / "quarantine")
+    rows = _submissions(spark, [(1, "a", 0, "A1"), (2, "b", 1, None), (3, "c", 2, "A1"), (4, "a", 3, "A1")])
+    append, calls = activities_table.append_new_ids, []
+
+    def stopping(*args):
+        if len(calls) == stop:
+            raise RuntimeError("stopped")
+        calls.append(args)
+        append(*args)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(activities_table, "append_new_ids", stopping)
+        if stop < 2:
+            with pytest.raises(RuntimeError):
+                activities_table.append_activity_entries(spark, rows, table, quarantine)
+        else:
+            activities_table.append_activity_entries(spark, rows, table, quarantine)
+    activities_table.append_activity_entries(spark, rows, table, quarantine)
+    assert sorted(r.activity_id for r in spark.read.parquet(table).collect()) == [1, 3]
+    assert [r.entry_id for r in spark.read.parquet(quarantine).collect()] == [2]
+
+
+def test_months_change_all_at_once_or_not_at_all(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "current")
+    day = lambda d: dt.datetime(2025, 7, d)
+    first, later = (
+        bills(spark, [dict(bill_id=d * 10 + i, Consumer_No="c1", Billing_Month=m, extracted_at=day(d)) for i, m in enumerate(["202505", "202506"])])
+        for d in (1, 2)
+    )
+    bills_table.merge_restatements(spark, first, table)
+    before = _rows(bills_table.read_bills_table(spark, table), ["bill_id"])
+    with monkeypatch.context() as patched:
+        patched.setattr(month_folders, "_switch", lambda *args: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            bills_table.merge_restatements(spark, later, table)
+    assert _rows(bills_table.read_bills_table(spark, table), ["bill_id"]) == before == [(10,), (11,)]
+    bills_table.merge_restatements(spark, later, table)
+    assert _rows(bills_table.read_bills_table(spark, table), ["bill_id"]) == [(20,), (21,)]
+    number, months = month_folders.current_months(spark, table)
+    with pytest.raises(Exception, match="exist"):
+        month_folders._switch(spark, table, number, months)
+
+
 def test_jdbc_ranges_cover_every_value_and_nulls():
     preds = range_predicates("bill_id", 1, 100, 7)
     assert preds[-1] == "bill_id IS NULL"
