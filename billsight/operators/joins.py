@@ -11,20 +11,21 @@ still yield most of the output in one task. The pair join therefore measures
 each side per area first (map-side combined, one row per area). A side of
 measured small size is broadcast, and the other side is spread round-robin
 over as many tasks as the pair count needs. Otherwise the areas whose pair
-count exceeds a per-task target are salted: the larger side of such an area is split into buckets by a hash
-of its row id, and the smaller side is replicated once per bucket. Every
-pair is produced exactly once and no task produces much more than the
-target. The semi-join first
+count exceeds a per-task target are laid out as a grid: a hash of the row id
+deals the activities to its rows and the bills to its columns, and each cell
+joins one part of either. The grid is shaped so that a cell reads as many
+activities as bills, the fewest rows for its pairs. Every pair is produced
+exactly once, and the cells are dealt to the tasks in order of size. The semi-join first
 reduces the bill side to its distinct areas, which map-side aggregation
 makes immune to skew.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Pairs one join task should produce at most, for the salted pair join.
+# Pairs one join task should produce at most, for the pair join.
 PAIRS_PER_TASK = 2_000_000
 
 # Bytes of pairs one join task should produce at most: wide pairs (long text
@@ -54,7 +55,7 @@ def area_fanout(
     activity_key: str = "Area_Cd",
     bill_key: str = "AREA",
 ) -> DataFrame:
-    """Per area: rows and bytes on each side, and the number of buckets its pairs need."""
+    """Per area: rows and bytes on each side, and the grid of cells that its pairs need."""
     m = activities.where(F.col(activity_key).isNotNull()).groupBy(F.col(activity_key).alias("_area")).agg(
         F.count(F.lit(1)).alias("_m"), F.sum(_row_bytes(activities)).alias("_bytes_a")
     )
@@ -81,18 +82,35 @@ def area_fanout(
         bytes_b.alias("_bytes_b"),
         out_bytes.alias("_out_bytes"),
         buckets.cast("int").alias("_buckets"),
-        (n_rows >= m_rows).alias("_split_bills"),
-    )
+    ).withColumns(_grid())
+
+
+def _grid() -> dict[str, Column]:
+    """Parts of an area's activities and of its bills, so that a cell of both reads about as many rows of either."""
+    cells, most_a, most_b = F.col("_buckets"), F.greatest("_m", F.lit(1)), F.greatest("_n", F.lit(1))
+    parts = F.greatest(F.lit(1), F.least(cells, most_a, F.round(F.sqrt(cells * most_a / most_b)))).cast("int")
+    return {"_parts_a": parts, "_parts_b": F.greatest(F.lit(1), F.least(most_b, F.ceil(cells / parts))).cast("int")}
+
+
+def _cells(fanout: DataFrame, tasks: int) -> DataFrame:
+    """Each area's grid, and the number of its first cell when the largest areas come first."""
+    # One row per area, whatever the number of activities and bills.
+    before = Window.orderBy(F.desc(F.col("_m") * F.col("_n") / (F.col("_parts_a") * F.col("_parts_b"))), "_area")
+    first = F.coalesce(F.sum(F.col("_parts_a") * F.col("_parts_b")).over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    made = fanout.where((F.col("_m") > 0) & (F.col("_n") > 0))
+    return made.select("_area", "_parts_a", "_parts_b", F.pmod(first, F.lit(tasks)).cast("int").alias("_first"))
 
 
-def _salted(df: DataFrame, key: str, row_id: str, fanout: DataFrame, split_when: bool, bucket_name: str) -> DataFrame:
-    """Attach a bucket: hashed when this side is split, every bucket when it is replicated."""
-    tagged = df.join(fanout.select("_area", "_buckets", "_split_bills"), F.col(key) == F.col("_area"), "inner")
-    split = F.col("_split_bills") == F.lit(split_when)
-    hashed = F.array(F.pmod(F.xxhash64(F.col(row_id)), F.col("_buckets")).cast("int"))
-    every = F.sequence(F.lit(0), F.col("_buckets") - F.lit(1))
-    bucket = F.explode(F.when(F.col("_buckets") == F.lit(1), F.array(F.lit(0))).when(split, hashed).otherwise(every))
-    return tagged.select(*df.columns, bucket.alias(bucket_name))
+def _placed(df: DataFrame, key: str, row_id: str, cells: DataFrame, own: str, other: str, tasks: int) -> DataFrame:
+    """Copy each row to the cells of its part, and send every cell to its task."""
+    tagged = df.join(cells, F.col(key) == F.col("_area"), "inner")
+    part = F.pmod(F.xxhash64(F.col(row_id)), F.col(own)).cast("int")
+    met = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+    across = own == "_parts_a"
+    placed = tagged.withColumn("_part", part).withColumn("_met", met)
+    cell = F.col("_part") * F.col("_parts_b") + F.col("_met") if across else F.col("_met") * F.col("_parts_b") + F.col("_part")
+    placed = placed.select(*df.columns, cell.alias("_cell"), F.pmod(F.col("_first") + cell, F.lit(tasks)).cast("int").alias("_task"))
+    return placed.repartitionById(tasks, "_task")
 
 
 def join_area(
@@ -111,7 +129,7 @@ def join_area(
     One small job measures both sides per area (bytes, rows, pairs). A side
     measured below ``broadcast_bytes`` is broadcast and the other spread over
     as many tasks as the pairs need; otherwise, if some area would give one
-    task more than ``pairs_per_task`` pairs, the join is salted; otherwise it
+    task more than ``pairs_per_task`` pairs, its rows are split over a grid; otherwise it
     is a plain shuffle join. The result holds the activity columns, then the
     bill columns, by name. Key and id columns may be renamed. ``measure``
     gives cheaper stand-ins of the two sides to measure (same rows, keys and
@@ -149,12 +167,12 @@ def join_area(
         acts = activities.repartition(parts, activity_key)
         bls = bills.repartition(parts, bill_key)
         return acts.join(bls, on, "inner").select(*columns)
-    acts = _salted(activities, activity_key, activity_id, fanout, False, "_bucket_a")
-    bls = _salted(bills, bill_key, bill_id, fanout, True, "_bucket_b")
-    acts = acts.repartition(parts, activity_key, "_bucket_a")
-    bls = bls.repartition(parts, bill_key, "_bucket_b")
-    salted_on = on & (F.col("_bucket_a") == F.col("_bucket_b"))
-    return acts.join(bls, salted_on, "inner").select(*columns)
+    cells = _cells(fanout, parts)
+    acts = _placed(activities, activity_key, activity_id, cells, "_parts_a", "_parts_b", parts)
+    bls = _placed(bills, bill_key, bill_id, cells, "_parts_b", "_parts_a", parts)
+    bls = bls.withColumnsRenamed({"_cell": "_cell_b", "_task": "_task_b"})
+    same_cell = (F.col("_task") == F.col("_task_b")) & (F.col("_cell") == F.col("_cell_b"))
+    return acts.join(bls, on & same_cell, "inner").select(*columns)
 
 
 def billed_areas(bills: DataFrame) -> DataFrame:

@@ -117,21 +117,14 @@ def option_lists(activities: DataFrame, bills: DataFrame, month: str, limit: int
         F.lit(None).cast("string").alias("parent_code"),
     )
     kept = activities_with_bills(activities, bills, month)
-    level_frames = []
-    for i, lv in enumerate(LEVELS):
-        parent = F.col(LEVELS[i - 1].code) if i > 0 else F.lit(None).cast("string")
-        level_frames.append(
-            non_blank(kept, lv.code, lv.label).select(
-                F.lit(lv.name).alias("list"),
-                F.col(lv.code).alias("value"),
-                F.col(lv.label).alias("label"),
-                parent.alias("parent_code"),
-            )
-        )
-    levels = level_frames[0]
-    for frame in level_frames[1:]:
-        levels = levels.unionByName(frame)
-    levels = levels.distinct()
+    # One scan gives the options of all levels: each path is taken apart into five.
+    paths = kept.select(*CODE_PATH, *LABEL_PATH).distinct()
+    parents = [F.lit(None).cast("string"), *map(F.col, CODE_PATH)]
+    options = [
+        F.struct(F.lit(lv.name).alias("list"), F.col(lv.code).alias("value"), F.col(lv.label).alias("label"), parent.alias("parent_code"))
+        for lv, parent in zip(LEVELS, parents, strict=False)
+    ]
+    levels = non_blank(paths.select(F.inline(F.array(*options))), "value", "label").distinct()
     rank = F.row_number().over(Window.partitionBy("list", "parent_code").orderBy("label", "value"))
     capped = levels.withColumn("rank", rank).where(F.col("rank") <= F.lit(limit)).drop("rank")
     return month_opts.unionByName(class_opts).unionByName(capped)

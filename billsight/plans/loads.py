@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billsight.schema import ACTIVITY_COLUMNS
 from billsight.session import work_path
-from billsight.sources import activities_table, bills_table
-from billsight.sources.tables import read_bills, read_entries, table_path
+from billsight.sources import activities_table, bills_table, report_summary
+from billsight.sources.tables import read_activities, read_bills, read_entries, table_path
 
 
 def load_bill_extract(
@@ -54,3 +54,14 @@ def append_activity_entries(
     quarantine = quarantine or work_path(spark, "entries-quarantine")
     activities_table.append_activity_entries(spark, read_entries(spark, data_dir), table, quarantine)
     return activities_table.read_activity_table(spark, table)
+
+
+def refresh_report_summary(
+    spark: SparkSession, data_dir: str, bills: str | None = None, quarantine: str | None = None, summary: str | None = None
+) -> DataFrame:
+    """Take the billing extract into the stored summary that answers every report filter set."""
+    bills = bills or work_path(spark, "summary-bills")
+    quarantine = quarantine or work_path(spark, "summary-quarantine")
+    summary = summary or work_path(spark, "report-summary")
+    report_summary.refresh_report_summary(spark, read_bills(spark, data_dir), read_activities(spark, data_dir), bills, quarantine, summary)
+    return report_summary.read_report_summary(spark, summary)

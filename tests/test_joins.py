@@ -39,11 +39,15 @@ def test_salting_spreads_a_hot_area(spark):
     acts = spark.range(0, 300).select(F.col("id").alias("activity_id"), F.lit("hot").alias("Area_Cd"))
     bills = spark.range(0, 2000).select(F.col("id").alias("bill_id"), F.lit("hot").alias("AREA"))
     fanout = joins.area_fanout(acts, bills, pairs_per_task=10_000).first()
-    assert fanout["_buckets"] == 60 and fanout["_split_bills"]
+    assert fanout["_buckets"] == 60 and (fanout["_parts_a"], fanout["_parts_b"]) == (3, 20)
     salted = joins.join_area(acts, bills, broadcast_bytes=0, pairs_per_task=10_000)
     per_task = salted.groupBy(F.spark_partition_id().alias("p")).count().agg(F.max("count")).first()[0]
     assert salted.count() == 600_000
-    assert per_task < 600_000
+    assert per_task <= 2 * 600_000 / 60
+    # A square area reads the fewest rows for its pairs: 2 million from about 1,414 of either side.
+    square = joins._grid()
+    sides = spark.createDataFrame([(1_000_000, 1_000_000, 500_000)], "_m long, _n long, _buckets int").withColumns(square).first()
+    assert 1_000_000 / sides["_parts_a"] + 1_000_000 / sides["_parts_b"] < 3_000
 
 
 def test_side_size_counts_areas_without_partners(spark):
