@@ -23,6 +23,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billsight.llm.staging import frees_memory
 from billsight.llm.wordhash import CASED, TextSlice, lists, text_slices, words_of
 
 # How a text is split before merging; no merge crosses a split.
@@ -209,6 +210,7 @@ def _with_column(docs: DataFrame, name: str, kind: str, column: str, make: calla
     docs = docs.drop(name)
     names = [*docs.columns, name]
 
+    @frees_memory
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from make(batch, column, names)

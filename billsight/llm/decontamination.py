@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from billsight.llm.staging import small_side, stage
+from billsight.llm.staging import frees_memory, small_side, stage, unused_name
 from billsight.llm.wordhash import Words, lists, run_hashes, shingles_of, signed, text_slices, words_of
 
 _SHINGLE = 5
@@ -127,6 +127,7 @@ class ItemIndex:
 def _weighed_items(benchmark: DataFrame) -> DataFrame:
     """Items with words, as item_id, text and grams: their shingles, each with the number of different texts that hold it."""
 
+    @frees_memory
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column("text")):
@@ -160,6 +161,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     def search(items: list) -> DataFrame:
         shared = spark.sparkContext.broadcast(ItemIndex.of(items))
 
+        @frees_memory
         def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = shared.value
             for batch in batches:
@@ -190,9 +192,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Drop the documents that hold a benchmark item; all columns stay."""
-    hits = stage(benchmark_matches(docs, benchmark, similarity).select(F.col("row_key").alias("_row")).distinct(), "hits")
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    return keyed.join(small_side(hits), "_row", "left_anti").select(*docs.columns)
+    row = unused_name(docs, "_row")
+    hits = stage(benchmark_matches(docs, benchmark, similarity).select(F.col("row_key").alias(row)).distinct(), "hits")
+    keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    return keyed.join(small_side(hits), row, "left_anti").select(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

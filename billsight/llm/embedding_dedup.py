@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsight.llm.components import connected_components
-from billsight.llm.staging import small_side, stage
+from billsight.llm.staging import frees_memory, small_side, stage
 from billsight.llm.wordhash import lists
 
 _BITS = 60
@@ -56,6 +56,7 @@ def _by_size(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
 def _with_bits(vectors: DataFrame, seed: int) -> DataFrame:
     """Add the bits of as many passes as ``passes`` says, by planes through ``centre``."""
 
+    @frees_memory
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for same in _by_size(batch, "vector"):
@@ -101,6 +102,7 @@ def _measured_passes(large: DataFrame, window: int, cosine: float, recall: float
 def _neighbour_links(ordered: DataFrame, window: int, cosine: float) -> DataFrame:
     """Compare each row with up to ``window`` rows before it in the partition, of the same pass, label and length."""
 
+    @frees_memory
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsight.llm.components import connected_components
-from billsight.llm.staging import small_side, stage, summed_arrays
+from billsight.llm.staging import frees_memory, small_side, stage, summed_arrays, unused_name
 from billsight.llm.wordhash import lists, mix, shingles_of, signed, text_slices, words_of
 
 # Counters that rank n-grams by how common they are; hashes share counters.
@@ -58,6 +58,7 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """One row per document: set size, fingerprint of the set, its group, and the group's prefix."""
     ranks = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, size))
 
+    @frees_memory
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, prints, groups, prefixes = [], [], [], []
@@ -104,6 +105,7 @@ def similar_pairs(docs: DataFrame, members: DataFrame, pairs: DataFrame, size: i
     texts = stage(docs.select("row_key", "text").join(keys, "row_key").select("print", "text"), "texts")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
 
+    @frees_memory
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -200,13 +202,14 @@ def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -
     filled = rows.where(F.col("n_shingles") > 0)
     kept = filled.groupBy(F.col("component_id").alias("group")).agg(F.min(F.struct("doc_id", "row_key"))["row_key"].alias("kept"))
     gone = filled.join(kept, F.col("component_id").eqNullSafe(F.col("group"))).where(F.col("row_key") != F.col("kept"))
-    gone = small_side(stage(gone.select(F.col("row_key").alias("_row")).distinct(), "gone"))
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    left = keyed.join(gone, "_row", "left_anti")
-    again = stage(filled.groupBy("row_key").count().where(F.col("count") > 1).select(F.col("row_key").alias("_row")), "again")
+    row = unused_name(docs, "_row")
+    gone = small_side(stage(gone.select(F.col("row_key").alias(row)).distinct(), "gone"))
+    keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    left = keyed.join(gone, row, "left_anti")
+    again = stage(filled.groupBy("row_key").count().where(F.col("count") > 1).select(F.col("row_key").alias(row)), "again")
     if again.head(1):
         again = small_side(again)
-        left = left.join(again, "_row", "left_anti").unionByName(left.join(again, "_row", "left_semi").dropDuplicates(["_row"]))
+        left = left.join(again, row, "left_anti").unionByName(left.join(again, row, "left_semi").dropDuplicates([row]))
     return left.select(*docs.columns)
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billsight.llm.staging import stage, summed_arrays
+from billsight.llm.staging import frees_memory, stage, summed_arrays
 from billsight.llm.wordhash import lists, shingles_of, text_slices, words_of
 
 # Classes of bytes whose shares are statistics: upper case, lower case, digits,
@@ -70,6 +70,7 @@ def text_statistics(column: pa.Array) -> np.ndarray:
 def statistics_table(docs: DataFrame) -> DataFrame:
     """doc_id and the text's statistics for every row, from one pass over the texts."""
 
+    @frees_memory
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = text_statistics(batch.column(1))
@@ -176,6 +177,7 @@ def scored(statistics: DataFrame, model: QualityModel) -> DataFrame:
     """doc_id and score (0 to 1, higher is better) from a statistics table."""
     shared = statistics.sparkSession.sparkContext.broadcast(model)
 
+    @frees_memory
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             score = shared.value.score(_matrix(batch.column(1)))

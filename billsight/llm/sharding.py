@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from billsight.llm.staging import small_side, stage
+from billsight.llm.staging import small_side, stage, unused_name
 from billsight.session import work_path
 
 _OWN = ["shard", "bucket", "place"]
@@ -45,19 +45,20 @@ def write_shards(docs: DataFrame, path: str, shards: int = 24, seed: int = 17, b
     Rows alike in id and text share a bucket, unless there are so many that
     they weigh in their shard; those are spread over its buckets.
     """
-    docs = docs.drop(*_OWN).withColumn("shard", shard_of("doc_id", shards)).withColumn("_row", F.xxhash64(F.lit(seed), "doc_id", "text"))
+    key = unused_name(docs, "_row")
+    docs = docs.drop(*_OWN).withColumn("shard", shard_of("doc_id", shards)).withColumn(key, F.xxhash64(F.lit(seed), "doc_id", "text"))
     # One row per shard: its size, and any row repeated often enough to fill a bucket.
     measured = docs.groupBy("shard").agg(
-        F.sum(text_bytes("text")).alias("size"), F.count(F.lit(1)).alias("n"), F.expr("approx_top_k(_row, 50, 5000)").alias("top")
+        F.sum(text_bytes("text")).alias("size"), F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k({key}, 50, 5000)").alias("top")
     ).collect()
     buckets, repeated = [1] * shards, []
     for row in measured:
         buckets[row.shard] = -(-row.size // bucket_bytes)
         repeated += [x["item"] for x in row.top if x["count"] > max(100, row.n // 1000)]
     firsts = np.cumsum([0, *buckets]).tolist()
-    salt = F.when(F.col("_row").isin(repeated), F.spark_partition_id()).otherwise(0) if repeated else F.lit(0)
+    salt = F.when(F.col(key).isin(repeated), F.spark_partition_id()).otherwise(0) if repeated else F.lit(0)
     count = F.element_at(F.array(*map(F.lit, buckets)), F.col("shard") + 1)
-    scattered = docs.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed + 1), "_row", salt), count).cast("int"))
+    scattered = docs.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed + 1), key, salt), count).cast("int"))
     first = F.element_at(F.array(*map(F.lit, firsts)), F.col("shard") + 1)
     scattered = scattered.repartitionById(firsts[-1], (first + F.col("bucket")).cast("int"))
 
@@ -67,12 +68,12 @@ def write_shards(docs: DataFrame, path: str, shards: int = 24, seed: int = 17, b
             return
         number = firsts[bucket["shard"][0].as_py()] + bucket["bucket"][0].as_py()
         # Rows arrive in any order; a fixed one first makes the shuffle repeatable.
-        settled = np.argsort(bucket["_row"].to_numpy(), kind="stable")
+        settled = np.argsort(bucket[key].to_numpy(), kind="stable")
         order = settled[np.random.default_rng([seed, number]).permutation(len(bucket))]  # Fisher-Yates
-        bucket = bucket.drop_columns(["_row"]).take(pa.array(order))
+        bucket = bucket.drop_columns([key]).take(pa.array(order))
         yield from bucket.append_column("place", pa.array(np.arange(len(bucket)))).to_batches(max_chunksize=2000)
 
-    kept = [f for f in scattered.schema.fields if f.name != "_row"]
+    kept = [f for f in scattered.schema.fields if f.name != key]
     schema = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in kept) + ", place bigint"
     scattered.mapInArrow(shuffled, schema).write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(schema).parquet(path)

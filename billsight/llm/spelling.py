@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsight.llm.staging import small_side, stage
+from billsight.llm.staging import frees_memory, small_side, stage
 from billsight.llm.wordhash import mix, signed, text_slices
 
 # Maximal runs of these are words; only A to Z have a lower case here.
@@ -75,6 +75,7 @@ class _Reduced:
 
 
 def _with_keys(words: DataFrame, symbols: int) -> DataFrame:
+    @frees_memory
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = _Reduced(batch.column("word").to_pylist(), symbols).keys()
@@ -100,6 +101,7 @@ def _near_keys(words: DataFrame, symbols: int) -> DataFrame:
     reduced = words.groupBy("key").agg(F.min("word").alias("word"))
     shared = words.sparkSession.sparkContext.broadcast(_key_bitmap(reduced.select("key")))
 
+    @frees_memory
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = shared.value
         for batch in batches:

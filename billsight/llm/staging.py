@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,34 @@ BROADCAST_ROWS = 200_000
 _CHUNK = 1024
 
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def frees_memory(task: Task) -> Task:
+    """Give the memory that a task has used back to the system when it ends.
+
+    Spark keeps Python workers for later tasks, and what idle ones hold on to
+    would add up beside those that run.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # there is none outside glibc
+            trim(0)
+
+    return run
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write the rows to a new table in the shared folder and read them back.
 
@@ -47,6 +77,7 @@ def summed_arrays(
             [pa.array(list(parts), pa.int32()), pa.array([p.tobytes() for p in parts.values()], pa.binary())], schema=columns
         )
 
+    @frees_memory
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, seen = np.zeros(width, dtype), False
         for batch in batches:
@@ -55,6 +86,7 @@ def summed_arrays(
         if seen:
             yield rows({k: total[i : i + _CHUNK] for k, i in enumerate(range(0, width, _CHUNK))})
 
+    @frees_memory
     def of_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:

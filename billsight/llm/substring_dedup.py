@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from billsight.llm.components import connected_components
 from billsight.llm.ngram_join import similar_pairs
-from billsight.llm.staging import small_side, stage
+from billsight.llm.staging import frees_memory, small_side, stage, unused_name
 from billsight.llm.wordhash import Words, lists, mix, run_hashes, shingles_of, signed, text_slices, words_of
 
 _SHINGLE = 5
@@ -67,6 +67,7 @@ def _runs(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 def _repeated_anchors(docs: DataFrame, min_words: int) -> np.ndarray:
     """A bit for the low bits of each anchor that occurs more than once; others may share its bit."""
 
+    @frees_memory
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column("text")):
@@ -95,6 +96,7 @@ def _shared_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """Spans of words that another document holds word for word, in parts that overlap."""
     shared = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(docs, min_words))
 
+    @frees_memory
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = shared.value
         for batch in batches:
@@ -138,6 +140,7 @@ def _shared_runs(docs: DataFrame, min_words: int) -> DataFrame:
 def _units(docs: DataFrame, min_words: int, bands: int) -> DataFrame:
     """Paragraphs of at least ``min_words`` words, with their bands."""
 
+    @frees_memory
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column("text")):
@@ -154,9 +157,8 @@ def _units(docs: DataFrame, min_words: int, bands: int) -> DataFrame:
                 first, last = first[long], last[long]
 
                 # The smallest MinHash of each paragraph's shingles, for every function.
-                grams = reduce(
-                    lambda total, i: mix(total) + np.append(words.hash[i:], np.zeros(i, np.uint64)), range(_SHINGLE), np.zeros(count, np.uint64)
-                )
+                padded = np.append(words.hash, np.zeros(_SHINGLE, np.uint64))
+                grams = reduce(lambda total, i: mix(total) + padded[i : i + count], range(_SHINGLE), np.zeros(count, np.uint64))
                 edges = np.stack([first, np.maximum(last - _SHINGLE + 1, first + 1)], 1).ravel()
                 values = np.zeros((len(first), bands), np.uint64)
                 for k in range(bands * _ROWS if len(first) else 0):
@@ -190,6 +192,7 @@ def _paragraph_texts(docs: DataFrame, units: DataFrame, prints: DataFrame) -> Da
     places = one.groupBy("at.row_key").agg(F.collect_list(F.struct("at.start", "at.end", "print")).alias("places"))
     held = docs.select("row_key", "text").join(small_side(stage(places, "places")), "row_key").dropDuplicates(["row_key"])
 
+    @frees_memory
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, places in zip(batch.column("text"), batch.column("places"), strict=True):
@@ -317,8 +320,9 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 20, percent: int
     A document of which nothing but white space is left goes. ``n_chars``, if there, is set anew for texts that change.
     """
     spans = repeated_passages(docs, min_words, percent).where("removed")
-    cuts = spans.groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_cuts")).withColumnRenamed("row_key", "_row")
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(small_side(stage(cuts, "cuts")), "_row", "left")
+    row, places = unused_name(docs, "_row"), unused_name(docs, "_cuts")
+    cuts = spans.groupBy(F.col("row_key").alias(row)).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(places))
+    keyed = docs.withColumn(row, F.xxhash64("doc_id", "text")).join(small_side(stage(cuts, "cuts")), row, "left")
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, cuts: pa.Array) -> pa.Array:
@@ -334,8 +338,8 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 20, percent: int
                 out.append(text.as_py())
         return pa.array(out, pa.string())
 
-    changed = F.col("_cuts").isNotNull()
-    left = keyed.withColumn("text", cut("text", "_cuts")).where(~changed | F.col("text").rlike(r"\S"))
+    changed = F.col(places).isNotNull()
+    left = keyed.withColumn("text", cut("text", places)).where(~changed | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(changed, F.length("text").cast("bigint")).otherwise(F.col("n_chars")))
     return left.select(*docs.columns)

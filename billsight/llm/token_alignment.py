@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from billsight.llm.staging import stage, summed_arrays
+from billsight.llm.staging import frees_memory, stage, summed_arrays
 from billsight.llm.wordhash import lists, text_slices
 
 _PARTS = re.compile(r"(?<=\S) (?=[\s\S])")
@@ -157,6 +157,7 @@ def encode_with_both(docs: DataFrame, tokenizers: Tokenizers | None = None) -> D
     """
     tokenizers = tokenizers or default_tokenizers()
 
+    @frees_memory
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _loaded(tokenizers)
         for batch in batches:
@@ -236,6 +237,7 @@ def linked_pairs(encoded: DataFrame, tokenizers: Tokenizers | None = None) -> Da
             links = _Links(part, own)
             total += np.bincount(links.a[links.known], minlength=len(total))
 
+    @frees_memory
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _loaded(tokenizers)
         for part in _slices(batches, 5000):
@@ -287,6 +289,7 @@ def aligned_documents(encoded: DataFrame, tokenizers: Tokenizers | None = None)
     hot = hot.toPandas().sort_values("pair")
     shared = spark.sparkContext.broadcast((hot["pair"].to_numpy(), hot["n"].to_numpy(), highest["b"].to_numpy(), highest["best"].to_numpy()))
 
+    @frees_memory
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _loaded(tokenizers)
         hot, counts, b, best = shared.value

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsight.llm.quality import fold_of
-from billsight.llm.staging import small_side, stage
+from billsight.llm.staging import frees_memory, small_side, stage
 from billsight.llm.wordhash import PUNCTUATION, mix, text_slices, words_of
 
 FEATURE_BITS = 20
 _BIAS = 1 << FEATURE_BITS
+_MODELS = -1  # not a feature: each trained model counts itself here
 
 
 def _features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -64,6 +65,7 @@ def train_toxicity(
     features in memory, so the caller bounds the number of rows.
     """
 
+    @frees_memory
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, labels, rows = [], [], []
         for batch in batches:
@@ -82,13 +84,14 @@ def train_toxicity(
         kept = _ftrl(rows, toxic, order, alpha, beta, l1, l2) != 0
         kept[_BIAS] = True
         weights = _ftrl([row[kept[row]] for row in rows], toxic, order, alpha, beta, 0, l2)
-        used = np.flatnonzero(weights)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(weights[used])], names=["feature", "weight"])
+        used = np.append(np.flatnonzero(weights), _MODELS)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(np.append(weights[used[:-1]], 1.0))], names=["feature", "weight"])
 
-    dealt = labelled.select("doc_id", "text", "toxic").repartition(parts, F.xxhash64("doc_id") % parts)
-    trained = dealt.mapInArrow(train, "feature long, weight double")
-    summed = trained.groupBy("feature").agg((F.sum("weight") / parts).alias("weight"))
-    return {row.feature: row.weight for row in summed.collect()}  # at most 2**20 + 1 features
+    dealt = labelled.select("doc_id", "text", "toxic").repartitionById(parts, F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
+    trained = dealt.mapInArrow(train, "feature long, weight double").groupBy("feature").agg(F.sum("weight").alias("weight"))
+    summed = {row.feature: row.weight for row in trained.collect()}  # at most 2**20 + 2 rows
+    models = summed.pop(_MODELS, 1)
+    return {feature: weight / models for feature, weight in summed.items()}
 
 
 def scored(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
@@ -98,6 +101,7 @@ def scored(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
     used = np.flatnonzero(table)
     shared = docs.sparkSession.sparkContext.broadcast((used, table[used]))
 
+    @frees_memory
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(_BIAS + 1)
         table[shared.value[0]] = shared.value[1]

@@ -250,3 +250,36 @@ def test_classifiers_tell_held_out_rows_apart(spark):
     assert all(0 <= s[i] <= 1 for s in (good, toxic) for i in (1000, 1001))
     empty = quality.fit_quality(statistics, labels.limit(0))
     assert {r.score for r in quality.scored(statistics, empty).collect()} == {0.5}
+
+
+@pytest.mark.parametrize("words", range(6))
+def test_short_texts_crash_nothing(spark, words):
+    """One row of a few words, with columns named like the operators' own."""
+    text = " ".join(["word"] * words)
+    docs = spark.createDataFrame([(1, text, "a", "b", "c")], "doc_id long, text string, _row string, _cuts string, __row string")
+    items = spark.createDataFrame([(1, "another text of some words")], "item_id long, text string")
+    stages = [ngram_join.without_near_duplicates, substring_dedup.without_repeated_passages, lambda d: decontamination.without_benchmark_items(d, items)]
+    for stage in stages:
+        assert list(map(tuple, stage(docs).collect())) == [(1, text, "a", "b", "c")]
+    written = sharding.write_shards(docs, work_path(spark, "t"), 2)
+    assert written.select("_row", "_cuts", "__row").first() == ("a", "b", "c")
+    assert toxicity.scored(docs, {3: 1.0}).count() == 1
+    assert byte_bpe.encode_texts(docs).first()["_row"] == "a"
+
+
+def test_toxicity_weights_are_the_mean_of_equal_parts(spark):
+    rng = random.Random(2)
+    rows = [(i, " ".join(invented(rng, 8)) + (" curse" if i % 3 == 0 else " praise"), int(i % 3 == 0)) for i in range(600)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        found = []
+        for partitions in ("3", "211"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append(toxicity.train_toxicity(labelled, parts=2))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == pytest.approx(found[1])
+    one = toxicity.train_toxicity(labelled, parts=1)
+    heaviest = max(one, key=lambda f: abs(one[f]))
+    assert found[0][heaviest] == pytest.approx(one[heaviest], rel=0.4)
