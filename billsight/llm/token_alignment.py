@@ -12,6 +12,7 @@ behind another character, and each distinct part of a batch is tokenized once.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -24,15 +25,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from billsight.llm.byte_bpe import SPLIT_PATTERN
 from billsight.llm.staging import frees_memory, stage, summed_arrays
 from billsight.llm.wordhash import lists, text_slices
 
 _PARTS = re.compile(r"(?<=\S) (?=[\s\S])")
-_SLICE = 4 << 20  # bytes of text tokenized at once
+_SLICE = 2 << 20  # bytes of text tokenized at once
 _JOINED = 1000  # parts handed to a tokenizer in one text
 _HOT_PAIRS = 1 << 20  # at most 16 MB of pair counts are sent to every executor
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -58,10 +60,16 @@ class Tokenizers:
         return cls(Path(first).read_text(encoding="utf-8"), Path(second).read_bytes())
 
     @cached_property
-    def a(self) -> Tokenizer:
-        loaded = Tokenizer.from_str(self.first)
-        loaded.encode_special_tokens = True  # their strings in a text are then ordinary text
-        return loaded
+    def a(self) -> tiktoken.Encoding:
+        """The first tokenizer. Its ids must rise in the order of its merges, as they then serve as ranks."""
+        vocabulary = json.loads(self.first)["model"]["vocab"]
+        merges = (m.split(" ") if isinstance(m, str) else m for m in json.loads(self.first)["model"]["merges"])
+        merged = [vocabulary[left + right] for left, right in merges]
+        if merged != sorted(merged):
+            raise ValueError("the ids don't follow the merges")
+        kept = {*merged, *(vocabulary[c] for c in _byte_characters())}
+        ranks = {data: i for i, data in enumerate(self.bytes_a) if i in kept}
+        return tiktoken.Encoding("first", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     @cached_property
     def b(self) -> sentencepiece.SentencePieceProcessor:
@@ -69,9 +77,10 @@ class Tokenizers:
 
     @cached_property
     def bytes_a(self) -> list[bytes]:
-        characters = _byte_characters()
-        tokens = map(self.a.id_to_token, range(self.a.get_vocab_size()))
-        return [bytes(characters[c] for c in token) if all(c in characters for c in token) else token.encode() for token in tokens]
+        read, characters = json.loads(self.first), _byte_characters()
+        ids = {i: token for token, i in read["model"]["vocab"].items()} | {t["id"]: t["content"] for t in read.get("added_tokens", [])}
+        tokens = [ids.get(i, "") for i in range(max(ids) + 1)]
+        return [bytes(map(characters.__getitem__, token)) if all(c in characters for c in token) else token.encode() for token in tokens]
 
     @cached_property
     def bytes_b(self) -> list[bytes]:
@@ -79,6 +88,11 @@ class Tokenizers:
         found = map(_BYTE_PIECE.fullmatch, pieces)
         return [bytes([int(m[1], 16)]) if m else p.replace("▁", " ").encode() for p, m in zip(pieces, found, strict=True)]
 
+    @cached_property
+    def kind(self) -> type:
+        """How ids are packed: in two bytes each, if both vocabularies allow it."""
+        return np.uint16 if max(len(self.bytes_a), len(self.bytes_b)) <= 1 << 16 else np.uint32
+
     @cached_property
     def lengths(self) -> tuple[np.ndarray, np.ndarray]:
         return np.array(list(map(len, self.bytes_a))), np.array(list(map(len, self.bytes_b)))
@@ -114,6 +128,20 @@ def _spread(firsts: np.ndarray, lengths: np.ndarray, runs: np.ndarray) -> np.nda
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(firsts[runs] - (ends - lengths), lengths)
 
 
+def _packed(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The ids of each row as bytes."""
+    offsets = np.append(0, np.cumsum(counts)) * ids.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids)])
+
+
+def _unpacked(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All ids end to end, and their number in each row."""
+    _, places, data = column.buffers()
+    offsets = np.frombuffer(places, np.int32)[column.offset : column.offset + len(column) + 1]
+    ids = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(kind) if offsets[-1] > offsets[0] else np.zeros(0, kind)
+    return ids.astype(np.int32), np.diff(offsets) // np.dtype(kind).itemsize
+
+
 def _by_part(parts: list[str], closed: int, own: Tokenizers) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
     """For both tokenizers the ids of all parts end to end, and their number for each part; which parts come back whole.
 
@@ -125,7 +153,7 @@ def _by_part(parts: list[str], closed: int, own: Tokenizers) -> tuple[list[np.nd
     ends = np.cumsum(sizes)
     all_ids, all_counts, whole = [], [], np.ones(len(parts), bool)
     for encode, tokens, lengths in (
-        (lambda text: own.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, own.bytes_a, own.lengths[0]),
+        (lambda text: own.a.encode_ordinary(" " + text), own.bytes_a, own.lengths[0]),
         (own.b.encode, own.bytes_b, own.lengths[1]),
     ):
         ids, counts = [], np.zeros(len(parts), np.int64)
@@ -151,6 +179,7 @@ def _by_part(parts: list[str], closed: int, own: Tokenizers) -> tuple[list[np.nd
 def encode_with_both(docs: DataFrame, tokenizers: Tokenizers | None = None) -> DataFrame:
     """Rows (doc_id, row, a_ids, b_ids) with the tokens of each whole text, a space put before it.
 
+    The ids are packed, two or four bytes each (``Tokenizers.kind``), as they make up most of what is stored.
     ``docs`` needs doc_id and text. ``row`` numbers the rows. Strings of special
     tokens are ordinary text. Texts that are NULL or empty have no tokens, nor
     have those that either tokenizer can't give back byte for byte.
@@ -175,12 +204,12 @@ def encode_with_both(docs: DataFrame, tokenizers: Tokenizers | None = None) -> D
                 kept = ~broken[document]
                 document, codes = document[kept], codes[kept]
                 columns = [
-                    lists(i[_spread(np.cumsum(s) - s, s, codes)], np.bincount(document, s[codes], minlength=len(split)).astype(np.int64))
+                    _packed(i[_spread(np.cumsum(s) - s, s, codes)].astype(own.kind), np.bincount(document, s[codes], minlength=len(split)).astype(np.int64))
                     for i, s in zip(ids, sizes, strict=True)
                 ]
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *columns], names=["doc_id", "a_ids", "b_ids"])
 
-    encoded = docs.select("doc_id", "text").mapInArrow(of, "doc_id long, a_ids array<int>, b_ids array<int>")
+    encoded = docs.select("doc_id", "text").mapInArrow(of, "doc_id long, a_ids binary, b_ids binary")
     return stage(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded")
 
 
@@ -188,9 +217,7 @@ class _Links:
     """All links of a batch of rows: their token ids, their rows, and which are groups of one known pair."""
 
     def __init__(self, batch: pa.RecordBatch, own: Tokenizers) -> None:
-        columns = [batch.column(name) for name in ("a_ids", "b_ids")]
-        self.ids = [c.flatten().to_numpy() for c in columns]
-        self.counts = [np.diff(c.offsets.to_numpy()) for c in columns]
+        self.ids, self.counts = zip(*(_unpacked(batch.column(name), own.kind) for name in ("a_ids", "b_ids")), strict=True)
         cuts = [np.cumsum(lengths[i]) for lengths, i in zip(own.lengths, self.ids, strict=True)]
         size = int(cuts[0][-1]) + 1 if len(cuts[0]) else 1
         cut_a, cut_b = np.zeros(size, bool), np.zeros(size, bool)
@@ -240,7 +267,7 @@ def linked_pairs(encoded: DataFrame, tokenizers: Tokenizers | None = None) -> Da
     @frees_memory
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _loaded(tokenizers)
-        for part in _slices(batches, 5000):
+        for part in _slices(batches):
             links = _Links(part, own)
             pairs = links.a[~links.known].astype(np.int64) << 32 | links.b[~links.known]
             yield pa.RecordBatch.from_arrays(list(map(pa.array, np.unique(pairs, return_counts=True))), names=["pair", "n"])

@@ -6,6 +6,7 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
+from tokenizers import Tokenizer
 
 from billsight.llm import token_alignment
 
@@ -18,9 +19,11 @@ TEXTS = [
 
 def walked(texts: list[str | None]) -> list[tuple]:
     own = token_alignment.default_tokenizers()
+    reference = Tokenizer.from_str(own.first)
+    reference.encode_special_tokens = True
     groups, links = [], []
     for text in texts:
-        ids = ([], []) if not text else (own.a.encode(" " + text, add_special_tokens=False).ids, own.b.encode(text))
+        ids = ([], []) if not text else (reference.encode(" " + text, add_special_tokens=False).ids, own.b.encode(text))
         data = [[vocabulary[i] for i in side] for vocabulary, side in zip((own.bytes_a, own.bytes_b), ids, strict=True)]
         if text and not all(b"".join(side) == (" " + text).encode() for side in data):
             ids = ([], [])
