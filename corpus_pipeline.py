@@ -17,10 +17,16 @@ from billsight.llm.substring_dedup import without_repeated_passages
 
 # Below this chance of being good a document goes.
 MIN_QUALITY = 0.5
+# Documents handed to a Python worker at once. Spark's 10,000 would hold tens of MB of text, several times over.
+BATCH_ROWS = "1000"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    As the first stage, it also sets the session's batch size for all of them.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     model = fit_quality(statistics_table(docs), spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(text_score(model, "text") >= MIN_QUALITY)
 
