@@ -43,6 +43,14 @@ def test_options_use_a_semi_join(spark, sf001):
     assert "EqualTo(Unit_Cd,U2)" in plan
 
 
+def test_option_lists_scan_the_activities_once(spark, sf001):
+    from billsight.operators.options import option_lists
+    from billsight.sources.tables import read_activities, read_bills
+
+    plan = _plan(option_lists(read_activities(spark, sf001), read_bills(spark, sf001), "202406"))
+    assert sum("Unit_Descr:string" in line for line in plan.splitlines() if "ReadSchema" in line) == 1
+
+
 def test_pair_join_is_an_equi_join(spark, sf001):
     plan = _plan(detail.join_by_area(spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
