@@ -1,15 +1,17 @@
-"""Near-duplicate embeddings: all pairs in most labels, sorted projection passes in very large ones.
+"""Near-duplicate embeddings by sorted projection passes.
 
-A label's vectors are dealt to blocks, and every two blocks are compared. In a
-label with so many rows that this takes more copies of them than passes do,
-every vector gets a string of random bits in each pass, one for each side of a
+In each pass every vector gets a string of random bits, one for each side of a
 random plane it can lie on. The planes go through the label's mean, as vectors
 that point in similar directions would else lie on one side. Close vectors
 share long beginnings, so after sorting by the bits they stand near each other,
-and each is compared with a few neighbours before it. How many passes that
-takes is measured on the label's own rows. The verified pairs make the
-families; within a family all vectors are then compared block by block, so the
-number of links is exact there.
+and each is compared with a window of neighbours before it. The first pass also
+measures how crowded each label is, and so how many more it needs; a label that
+fits into the window needs none. The sorted rows are dealt to blocks by their
+place, each with the window before it, so no task grows with a label and no
+pair is lost between two tasks.
+
+The verified pairs make the families; within a family all vectors are then
+compared block by block, so the number of links is exact there.
 """
 
 from __future__ import annotations
@@ -24,25 +26,17 @@ from pyspark.sql import functions as F
 from billsight.llm.components import connected_components
 from billsight.llm.staging import frees_memory, small_side, stage
 from billsight.llm.wordhash import lists
+from billsight.operators.numbering import number_rows
 
 _BITS = 60
 _BLOCK = 1000
-_TRIALS = 4  # passes that measure how well the planes part a label
-
-
-def passes_for(rows: int, window: int, cosine: float, recall: float) -> int:
-    """Passes that find a pair just at the threshold with a chance of ``recall`` among so many rows.
-
-    A pass finds it if the two agree in the bits that part the rows into runs
-    of the window's length.
-    """
-    agree = (1 - np.arccos(cosine) / np.pi) ** max(1.0, np.log2(max(rows, 1) / window))
-    return int(np.ceil(np.log(1 - recall) / np.log(1 - min(agree, 0.999))))
+_CROWDED = 0.9  # the passes suffice for this share of a label's rows, its most crowded ones left out
 
 
 def _unit(column: pa.Array) -> np.ndarray:
     """The rows' vectors, all of one length, in double precision and scaled to length 1."""
     values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    values = values / np.abs(values).max(axis=1, keepdims=True)  # squares of very large numbers would be infinite
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
@@ -53,81 +47,120 @@ def _by_size(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(sizes == size))
 
 
-def _with_bits(vectors: DataFrame, seed: int) -> DataFrame:
-    """Add the bits of as many passes as ``passes`` says, by planes through ``centre``."""
+def _centres(vectors: DataFrame) -> DataFrame:
+    """The mean of the unit vectors of each label and length."""
 
     @frees_memory
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for same in _by_size(batch, "vector"):
-                wanted = same.column("passes").to_numpy()
-                for passes in np.unique(wanted):
-                    part = same.filter(pa.array(wanted == passes))
-                    centre = part.column("centre").flatten().to_numpy().reshape(len(part), -1)
-                    unit, bits = _unit(part.column("vector")) - centre, np.zeros((len(part), passes), np.int64)
-                    for k in range(passes):
-                        planes = np.random.default_rng([seed, unit.shape[1], k]).normal(size=(unit.shape[1], _BITS))
-                        bits[:, k] = (unit @ planes > 0) @ (1 << np.arange(_BITS - 1, -1, -1, dtype=np.int64))
-                    columns = [part.column(c) for c in ("print", "label", "vector")]
-                    yield pa.RecordBatch.from_arrays([*columns, lists(bits.ravel(), np.full(len(part), passes))], names=["print", "label", "vector", "bits"])
-
-    return vectors.select("print", "label", "vector", "centre", "passes").mapInArrow(of, "print long, label int, vector array<double>, bits array<long>")
+                labels, place, rows = np.unique(same.column("label").to_numpy(), return_inverse=True, return_counts=True)
+                unit = _unit(same.column("vector"))[np.argsort(place, kind="stable")]
+                sums = np.add.reduceat(unit, np.cumsum(rows) - rows)
+                size = np.full(len(labels), unit.shape[1])
+                yield pa.RecordBatch.from_arrays([pa.array(labels), pa.array(size.astype(np.int32)), pa.array(rows), lists(sums.ravel(), size)], names=["label", "size", "rows", "sums"])
 
+    sums = vectors.select("label", "vector").mapInArrow(of, "label int, size int, rows long, sums array<double>")
+    means = sums.select("label", "size", "rows", F.posexplode("sums").alias("at", "x")).groupBy("label", "size", "at").agg((F.sum("x") / F.sum("rows")).alias("mean"))
+    return stage(means.groupBy("label", "size").agg(F.sort_array(F.collect_list(F.struct("at", "mean")))["mean"].alias("centre")), "centres")
 
-def _measured_passes(large: DataFrame, window: int, cosine: float, recall: float, seed: int) -> DataFrame:
-    """For each label and length: the mean of its unit vectors, and the passes that find a pair at the threshold.
 
-    ``passes`` is NULL where comparing all pairs takes fewer copies of the rows.
-    """
-    keys = ["label", "size"]
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    parts = large.withColumn("norm", norm).select(*keys, "norm", F.posexplode("vector").alias("at", "x"))
-    means = parts.groupBy(*keys, "at").agg(F.avg(F.col("x") / F.col("norm")).alias("mean"), F.count(F.lit(1)).alias("rows"))
-    means = means.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("at", "mean")))["mean"].alias("centre"), F.max("rows").alias("rows"))
-    means = stage(means, "means")
-    trial = _with_bits(large.join(small_side(means), keys).withColumn("passes", F.lit(_TRIALS)), seed)
-    trial = trial.select("label", F.size("vector").alias("size"), F.posexplode("bits").alias("pass", "bits"))
-    trial = trial.withColumn("depth", F.explode(F.sequence(F.lit(1), F.lit(_BITS))))
-    runs = trial.groupBy(*keys, "pass", "depth", F.expr(f"shiftright(bits, {_BITS} - depth)").alias("begin")).agg(F.count(F.lit(1)).cast("double").alias("n"))
-    # The rows that share so many leading bits with a row, on average over the rows.
-    runs = runs.groupBy(*keys, "depth").agg((F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("run"))
-    depths = runs.where(F.col("run") <= window).groupBy(*keys).agg(F.min("depth").alias("depth"))
-    spread = 1 - F.aggregate("centre", F.lit(0.0), lambda total, x: total + x * x)
-    agree = 1 - F.acos(F.greatest(F.lit(-1.0), 1 - (1 - cosine) / F.greatest(spread, F.lit(1e-9)))) / np.pi
-    passes = F.ceil(np.log(1 - recall) / F.log1p(-F.least(F.pow(agree, "depth"), F.lit(0.999))))
-    found = means.join(depths, keys, "left").withColumn("passes", passes)
-    return stage(found.select(*keys, "centre", F.when(F.col("passes") * _BLOCK < F.col("rows"), F.col("passes").cast("int")).alias("passes")), "passes")
-
-
-def _neighbour_links(ordered: DataFrame, window: int, cosine: float) -> DataFrame:
-    """Compare each row with up to ``window`` rows before it in the partition, of the same pass, label and length."""
+def _with_bits(vectors: DataFrame, seed: int) -> DataFrame:
+    """The bits of each vector in the passes from ``start`` up to ``stop``, by planes through ``centre``."""
 
     @frees_memory
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
         for batch in batches:
-            for first in range(0, batch.num_rows, 5000):
-                part = pa.Table.from_batches([batch.slice(first, 5000)])
-                fresh = 0 if held is None else len(held)
-                held = part if held is None else pa.concat_tables([held, part])
-                sizes = held["vector"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
-                keys = np.stack([held["pass"].to_numpy(), held["label"].to_numpy(), sizes])
-                runs = np.append(0, np.cumsum((keys[:, 1:] != keys[:, :-1]).any(0)))
-                prints = held["print"].to_numpy()
-                a, b = [], []
-                for run in np.unique(runs[fresh:]):
-                    own = np.flatnonzero(runs == run)
-                    unit = _unit(held["vector"].slice(own[0], len(own)).combine_chunks())
-                    for step in range(1, min(window, len(own) - 1) + 1):
-                        near = np.einsum("ij,ij->i", unit[step:], unit[:-step]) >= cosine
-                        near &= own[step:] >= fresh
-                        a.append(prints[own[step:][near]])
-                        b.append(prints[own[:-step][near]])
-                if a:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
-                held = held.slice(max(0, len(held) - window))
-
-    return ordered.mapInArrow(of, "a long, b long")
+            for same in _by_size(batch, "vector"):
+                start, stop = same.column("start").to_numpy(), same.column("stop").to_numpy()
+                centred = _unit(same.column("vector")) - same.column("centre").flatten().to_numpy().reshape(len(same), -1)
+                for k in range(start.min(), stop.max()):
+                    own = (start <= k) & (k < stop)
+                    planes = np.random.default_rng([seed, centred.shape[1], k]).normal(size=(centred.shape[1], _BITS))
+                    bits = (centred[own] @ planes > 0) @ (1 << np.arange(_BITS - 1, -1, -1, dtype=np.int64))
+                    kept = same.filter(pa.array(own))
+                    yield pa.RecordBatch.from_arrays(
+                        [kept.column("print"), kept.column("label"), kept.column("size"), pa.array(np.full(len(bits), k, np.int32)), pa.array(bits)],
+                        names=["print", "label", "size", "pass", "bits"],
+                    )
+
+    return vectors.select("print", "label", "size", "vector", "centre", "start", "stop").mapInArrow(of, "print long, label int, size int, pass int, bits long")
+
+
+def _connected_rows(near: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric table of links, the lowest row it is connected with."""
+    np.fill_diagonal(near, True)
+    lowest, before = np.arange(len(near)), None
+    while before is None or (lowest != before).any():
+        before, lowest = lowest, np.where(near, lowest[None, :], len(near)).min(1)
+    return lowest
+
+
+def _neighbour_links(bits: DataFrame, vectors: DataFrame, window: int, cosine: float) -> DataFrame:
+    """Sort each pass by its bits, and compare each row with up to ``window`` rows before it.
+
+    Returns links (a, b) that connect what all pairs found do, and rows without
+    them that say how crowded a label is: ``rows`` of its rows share ``depth`` - 1
+    leading bits with the row a window before them, so a partner that shares
+    one more stands within the window. Rows close to that row don't count.
+    """
+    size = 2 * window
+    place = F.col("place") - 1
+    own = F.floor(place / size)
+    placed = number_rows(bits, ["pass", "label", "size", "bits", "print"], "place")
+    # The last rows of a block also lead the next one.
+    placed = placed.withColumn("block", F.explode(F.when(place % size >= size - window, F.array(own, own + 1)).otherwise(F.array(own))))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("place")
+        fresh = (table["place"].to_numpy() - 1) // size == table["block"].to_numpy()
+        keys = np.stack([table[c].to_numpy() for c in ("pass", "label", "size")])
+        opens = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(0)))
+        links, depths = [], []
+        for first, last in zip(opens, np.append(opens[1:], len(table)), strict=True):
+            part = table.slice(first, last - first)
+            unit, prints, bits = _unit(part["vector"].combine_chunks()), part["print"].to_numpy(), part["bits"].to_numpy()
+            places = np.arange(len(part))
+            near = (unit @ unit.T >= cosine) & (np.abs(places[:, None] - places) <= window)
+            ahead = places[window:]
+            shared = _BITS - np.searchsorted(1 << np.arange(_BITS, dtype=np.int64), bits[ahead] ^ bits[ahead - window], side="right")
+            strangers = fresh[first + ahead] & ~near[ahead, ahead - window]
+            free = np.count_nonzero(fresh[first : first + window][: len(part)])
+            counts = np.bincount(shared[strangers] + 1, minlength=1)
+            counts[0] += free
+            depths += [(keys[1, first], keys[2, first], depth, counts[depth]) for depth in np.flatnonzero(counts)]
+            lowest = _connected_rows(near)
+            tied = lowest != places
+            links.append(np.stack([prints[tied], prints[lowest[tied]]]))
+        a, b = np.concatenate(links, axis=1)
+        label, length, depth, rows = np.array(depths, np.int64).reshape(-1, 4).T
+        none, nothing = pa.nulls(len(rows), pa.int64()), pa.nulls(len(a), pa.int32())
+        ints = [pa.concat_arrays([nothing, pa.array(x.astype(np.int32))]) for x in (label, length, depth)]
+        columns = [pa.concat_arrays([pa.array(a), none]), pa.concat_arrays([pa.array(b), none]), *ints, pa.concat_arrays([pa.nulls(len(a), pa.int64()), pa.array(rows)])]
+        return pa.table(columns, names=["a", "b", "label", "size", "depth", "rows"])
+
+    met = placed.join(vectors.select("print", "vector"), "print")
+    return stage(met.groupBy("block").applyInArrow(compare, "a long, b long, label int, size int, depth int, rows long"), "neighbours")
+
+
+def _close_pairs(vectors: DataFrame, window: int, cosine: float, recall: float, seed: int) -> DataFrame:
+    """Links (a, b) from as many passes as each label needs."""
+    keys = ["label", "size"]
+    centres = _centres(vectors)
+    first = vectors.join(small_side(centres), keys).withColumns({"start": F.lit(0), "stop": F.lit(1)})
+    found = _neighbour_links(_with_bits(first, seed), vectors, window, cosine)
+    crowds = found.where(F.col("a").isNull()).groupBy(*keys).agg(F.percentile("depth", F.lit(_CROWDED), F.col("rows")).alias("depth"))
+    # The chance that a plane leaves a pair just at the threshold on one side. Where most pairs are
+    # closer than that, the pair is no closer than others, and one half is the least.
+    spread = F.greatest(1 - F.aggregate("centre", F.lit(0.0), lambda total, x: total + x * x), F.lit(1e-9))
+    agree = 1 - F.acos(F.greatest(F.lit(0.0), 1 - (1 - cosine) / spread)) / np.pi
+    passes = F.ceil(np.log(1 - recall) / F.log1p(-F.least(F.pow(agree, "depth"), F.lit(0.999)))).cast("int")
+    more = stage(centres.join(crowds, keys).select(*keys, "centre", F.lit(1).alias("start"), passes.alias("stop")).where("stop > 1"), "crowded")
+    links = found.where(F.col("a").isNotNull()).select("a", "b")
+    if more.isEmpty():
+        return links
+    again = _neighbour_links(_with_bits(vectors.join(small_side(more), keys), seed), vectors, window, cosine)
+    return links.union(again.where(F.col("a").isNotNull()).select("a", "b"))
 
 
 def _in_blocks(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -141,25 +174,6 @@ def _in_blocks(rows: DataFrame, keys: list[str]) -> DataFrame:
     return met.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("other", "blocks")
 
 
-def _all_links(rows: DataFrame, cosine: float) -> DataFrame:
-    """Compare all vectors of a label and length; the links connect what all close pairs do."""
-
-    def connect(table: pa.Table) -> pa.Table:
-        unit, prints = _unit(table["vector"].combine_chunks()), table["print"].to_numpy()
-        near = unit @ unit.T >= cosine
-        np.fill_diagonal(near, False)
-        linked = np.flatnonzero(near.any(1))
-        near, prints = near[np.ix_(linked, linked)], prints[linked]
-        np.fill_diagonal(near, True)
-        lowest, before = np.arange(len(linked)), None
-        while len(linked) and (before is None or (lowest != before).any()):
-            before, lowest = lowest, np.where(near, lowest[None, :], len(linked)).min(1)
-        return pa.table({"a": prints, "b": prints[lowest]})
-
-    met = _in_blocks(rows, ["label", "size"]).select("label", "size", "i", "j", "print", "vector")
-    return met.groupBy("label", "size", "i", "j").applyInArrow(connect, "a long, b long")
-
-
 def _links_within(members: DataFrame, cosine: float) -> DataFrame:
     """For each row of a component, the copies of it and of the vectors it is close to."""
     met = _in_blocks(members, ["component"]).select("component", "i", "j", "own", "print", "copies", "vector")
@@ -180,7 +194,7 @@ def _links_within(members: DataFrame, cosine: float) -> DataFrame:
     return met.groupBy("component", "i", "j").applyInArrow(count, "print long, near long").groupBy("print").agg(F.sum("near").alias("near"))
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.93, window: int = 40, recall: float = 0.99, seed: int = 11) -> DataFrame:
+def near_vectors(vectors: DataFrame, cosine: float = 0.93, window: int = 500, recall: float = 0.99, seed: int = 11) -> DataFrame:
     """Link vectors with equal labels and a cosine similarity of at least ``cosine``.
 
     ``vectors`` needs vec_id, embedding and label. Returns per row: vec_id,
@@ -188,7 +202,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, window: int = 40, rec
     over links, itself included) and kept (it is that one). Rows without a
     label, and vectors that are NULL, empty, all 0 or hold a NULL, NaN or
     infinite component, link with nothing; nor do vectors of different lengths.
-    Equal vectors are compared once and counted as often as they occur.
+    Equal vectors are compared once and counted as often as they occur. A pair
+    just at the threshold is found with a chance of about ``recall``, closer ones
+    more often, and all of them in labels of up to ``window`` different vectors.
     """
     vector = F.col("vector")
     sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
@@ -198,20 +214,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, window: int = 40, rec
     counts = usable.groupBy("print").agg(F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("first"))
     distinct = stage(usable.select("print", "label", "vector", F.size("vector").alias("size")).dropDuplicates(["print"]), "vectors")
 
-    # Up to so many rows even the passes of evenly spread vectors take more copies than all pairs do.
-    limit = _BLOCK
-    while limit <= _BLOCK * passes_for(limit, window, cosine, recall):
-        limit += _BLOCK
-    large = stage(distinct.groupBy("label", "size").count().where(F.col("count") > limit).drop("count"), "large")
-    if large.isEmpty():
-        links = _all_links(distinct, cosine)
-    else:
-        measured = _measured_passes(distinct.join(small_side(large), ["label", "size"]), window, cosine, recall, seed)
-        sparse = small_side(stage(measured.where(F.col("passes").isNotNull()), "sparse"))
-        passed = _with_bits(distinct.join(sparse, ["label", "size"]), seed)
-        passed = passed.select("print", "label", "vector", F.posexplode("bits").alias("pass", "bits"))
-        ordered = passed.repartitionByRange("pass", "label", "bits", "print").sortWithinPartitions("pass", "label", F.size("vector"), "bits", "print")
-        links = _neighbour_links(ordered, window, cosine).union(_all_links(distinct.join(sparse, ["label", "size"], "left_anti"), cosine))
+    links = _close_pairs(distinct, window, cosine, recall, seed)
     components = connected_components(links)
     members = stage(components.withColumnRenamed("node", "print").join(counts, "print").join(distinct.select("print", "vector"), "print"), "families")
     smallest = members.groupBy("component").agg(F.min("first").alias("family"))

@@ -215,8 +215,8 @@ def test_vectors_match_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(200, 206))
 
 
-@pytest.mark.parametrize("block", [1000, 20])
-def test_close_vectors_are_found_where_all_point_one_way(spark, monkeypatch, block):
+@pytest.mark.parametrize(("block", "window"), [(1000, 500), (20, 500), (1000, 100)])
+def test_close_vectors_are_found_where_all_point_one_way(spark, monkeypatch, block, window):
     monkeypatch.setattr(embedding_dedup, "_BLOCK", block)
     rng = np.random.default_rng(6)
     # Made-up vectors of one label: unrelated ones have a cosine of about 0.7, the pairs one of about 0.95.
@@ -224,12 +224,27 @@ def test_close_vectors_are_found_where_all_point_one_way(spark, monkeypatch, blo
     unit = own * 0.6 / 8 + np.eye(64)[0]
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     data = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(unit)], "vec_id long, embedding array<double>, label int")
-    found = {r.vec_id: r.n_links for r in embedding_dedup.near_vectors(data).collect()}
+    found = {r.vec_id: r.n_links for r in embedding_dedup.near_vectors(data, window=window).collect()}
     close = (unit @ unit.T >= 0.93).sum(1) - 1
     assert (close > 0).sum() > 3000
     assert sum(found.values()) >= 0.98 * close.sum()
 
 
+def test_close_vectors_are_found_beside_a_large_family(spark):
+    rng = np.random.default_rng(8)
+    # Made-up vectors of one label: a third are near copies of one, and one is so long that its square is infinite.
+    pairs = np.repeat(rng.normal(size=(1000, 32)), 2, axis=0) + rng.normal(scale=0.15, size=(2000, 32))
+    unit = np.vstack([pairs, rng.normal(size=32) + rng.normal(scale=0.1, size=(1000, 32))])
+    data = [(i, v.tolist(), 1) for i, v in enumerate(unit)]
+    data[0] = (0, (unit[0] * 1e200).tolist(), 1)
+    found = {r.vec_id: r for r in embedding_dedup.near_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>, label int"), window=50).collect()}
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    close = (unit @ unit.T >= 0.93).sum(1) - 1
+    assert found[0].n_links == close[0] == 1
+    assert all(found[i].n_links == close[i] and found[i].component_id == 2000 for i in range(2000, 3000))
+    assert sum(found[i].n_links for i in range(2000)) >= 0.98 * close[:2000].sum()
+
+
 def test_classifiers_tell_held_out_rows_apart(spark):
     rng = random.Random(5)
     docs = []
