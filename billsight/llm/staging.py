@@ -16,6 +16,8 @@ from billsight.session import work_path
 # At most this many narrow rows (a few numbers each) are sent to every executor.
 BROADCAST_ROWS = 200_000
 _CHUNK = 1024
+# A task holds a whole group of rows in memory while it writes or reads one; Parquet's own 128 MB would add up over a machine's tasks.
+_ROW_GROUP_BYTES = 16 << 20
 
 
 Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -52,7 +54,7 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     Later steps then start from files that outlive any executor.
     """
     path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
