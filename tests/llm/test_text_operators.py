@@ -245,6 +245,12 @@ def test_close_vectors_are_found_beside_a_large_family(spark):
     assert sum(found[i].n_links for i in range(2000)) >= 0.98 * close[:2000].sum()
 
 
+@pytest.mark.parametrize("rows", [[], [(1, None, 3), (2, [0.5, 1.0], None)]])
+def test_vectors_that_link_with_nothing(spark, rows):
+    found = embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert sorted(map(tuple, found)) == [(r[0], 0, r[0], True) for r in rows]
+
+
 def test_classifiers_tell_held_out_rows_apart(spark):
     rng = random.Random(5)
     docs = []
