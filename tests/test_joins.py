@@ -59,3 +59,13 @@ def test_side_size_counts_areas_without_partners(spark):
     sizes = joins.area_fanout(acts, bills).agg(F.sum("_bytes_a"), F.sum("_m"), F.sum(F.col("_m") * F.col("_n"))).first()
     assert sizes[1] == 500 and sizes[2] == 25
     assert sizes[0] == 500 * (8 + len("lonely")) - 5 * (len("lonely") - len("a1"))
+
+
+def test_stored_pairs_of_a_hot_area_stay_small(spark, tmp_path):
+    acts = spark.range(0, 2999).select((F.col("id") * 7919).alias("activity_id"), F.lit("hot").alias("Area_Cd"))
+    bills = spark.range(0, 2999).select((F.col("id") * 104729).alias("bill_id"), F.lit("hot").alias("AREA"))
+    joins.join_area(acts, bills).select("activity_id", "bill_id").write.parquet(str(tmp_path / "pairs"))
+    stored = spark.read.parquet(str(tmp_path / "pairs"))
+    assert stored.count() == stored.distinct().count() == 2999**2
+    # Less than half a byte a pair, where two plain ids take 16.
+    assert sum(f.stat().st_size for f in (tmp_path / "pairs").glob("*.parquet")) < 2999**2 / 2
