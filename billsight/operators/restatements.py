@@ -9,6 +9,8 @@ versions map-side and a heavily restated key never loads one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +19,16 @@ from billsight.schema import BILL_COLUMNS
 BILL_KEY = ["Consumer_No", "Billing_Month"]
 
 
-def current_versions(bills: DataFrame) -> DataFrame:
-    """One row per (Consumer_No, Billing_Month): its latest extract; NULL months left out."""
+def current_versions(bills: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
+    """One row per (Consumer_No, Billing_Month): its latest extract; NULL months left out.
+
+    ``dealt_by`` names columns that follow from the key and by which the rows are
+    partitioned already; they are kept, and the rows stay where they are.
+    """
     others = [c for c in BILL_COLUMNS if c not in (*BILL_KEY, "extracted_at", "bill_id")]
     latest = F.max(F.struct("extracted_at", "bill_id", *others)).alias("latest")
-    merged = bills.where(F.col("Billing_Month").isNotNull()).groupBy(*BILL_KEY).agg(latest)
-    return merged.select(*BILL_KEY, "latest.*").select(*BILL_COLUMNS)
+    merged = bills.where(F.col("Billing_Month").isNotNull()).groupBy(*dealt_by, *BILL_KEY).agg(latest)
+    return merged.select(*dealt_by, *BILL_KEY, "latest.*").select(*BILL_COLUMNS, *dealt_by)
 
 
 def upsert(current: DataFrame, batch: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ Jobs rewrite only the months they touch, and switch them all at once
 from __future__ import annotations
 
 import re
+from itertools import accumulate
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,13 +20,16 @@ from pyspark.sql import types as T
 
 from billsight.functions.expressions import is_valid_month
 from billsight.operators.quality import rejected_bill_rows, valid_bill_rows
-from billsight.operators.restatements import current_versions
+from billsight.operators.restatements import BILL_KEY, current_versions
 from billsight.schema import BILL_COLUMNS, BILLS
 from billsight.sources.month_folders import PARTITION, current_months, read_months, write_months
 
 INVALID_PERIOD = "invalid"
 
 TABLE_SCHEMA = T.StructType([*BILLS.fields, T.StructField(PARTITION, T.StringType())])
+# Rows that one task merges and writes as one file of a month, some 100 MB in memory.
+ROWS_PER_FILE = 250_000
+
 QUARANTINE_SCHEMA = T.StructType([*BILLS.fields, T.StructField("reason", T.StringType())])
 
 
@@ -102,6 +106,26 @@ def quarantine_bills(spark: SparkSession, rows: DataFrame, path: str) -> None:
     rejected.write.mode("append").parquet(path)
 
 
+def merged_months(rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """The current version of each bill, dealt by month as the table's files need it.
+
+    Whole rows are wide, so they are shuffled once for both the merge and the
+    write: all versions of a bill go to one task, and a task holds one part of
+    one month. A small job counts the rows of each month first.
+    """
+    rows = _partitioned(rows)
+    parts = {r[0]: -(-r[1] // rows_per_file) for r in rows.groupBy(PARTITION).count().collect()}
+    if not parts:
+        return current_versions(rows, [PARTITION])
+    # At most one entry per calendar month, plus 'invalid'.
+    first = dict(zip(parts, accumulate(parts.values(), initial=0)))
+    month = F.create_map(*[F.lit(x) for p in parts for x in (p, F.struct(F.lit(first[p]).alias("first"), F.lit(parts[p]).alias("parts")))])
+    place = F.element_at(month, F.col(PARTITION))
+    task = place["first"] + F.pmod(F.xxhash64(*BILL_KEY), place["parts"])
+    dealt = rows.withColumn("_task", task.cast("int")).repartitionById(sum(parts.values()), "_task")
+    return current_versions(dealt, [PARTITION, "_task"]).drop("_task")
+
+
 def merge_restatements(
     spark: SparkSession, batch: DataFrame, table_path: str, periods: list[str] | None = None
 ) -> DataFrame:
@@ -114,7 +138,7 @@ def merge_restatements(
     periods = touched_periods(batch) if periods is None else periods
     current = read_months(spark, table_path, TABLE_SCHEMA, periods)
     rows = batch if current is None else current.select(*BILL_COLUMNS).unionByName(batch)
-    write_months(_partitioned(current_versions(rows)), table_path, replaced=periods)
+    write_months(merged_months(rows), table_path, replaced=periods, grouped=True)
     return read_months(spark, table_path, TABLE_SCHEMA, periods)
 
 

@@ -113,6 +113,20 @@ def test_merge_restatements_keeps_latest_and_reruns_unchanged(spark, tmp_path):
     assert got == [("c1", "202506", 3), ("c2", "202505", 2)]
 
 
+def test_merge_shuffles_whole_bills_once(spark, tmp_path, monkeypatch):
+    plans = []
+    write = bills_table.write_months
+    monkeypatch.setattr(bills_table, "write_months", lambda rows, path, **kw: (plans.append((rows, kw)), write(rows, path, **kw)))
+    rows = bills(spark, [dict(bill_id=i, Consumer_No=f"c{i % 40}", Billing_Month=f"20250{i % 3 + 1}") for i in range(240)])
+    bills_table.merge_restatements(spark, rows, str(tmp_path / "current"))
+    (merged, kw), = plans
+    shuffles = merged._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+    assert shuffles + (not kw.get("grouped")) == 1
+    parts = bills_table.merged_months(rows, rows_per_file=30)
+    assert parts.rdd.getNumPartitions() == 9
+    assert sorted(r.bill_id for r in parts.collect()) == list(range(120, 240))
+
+
 def test_activity_load_checks_schema_and_passes_extras(spark, tmp_path):
     table = str(tmp_path / "activities")
     delivery = activities(spark).withColumn("crew", F.lit("night"))
