@@ -27,11 +27,11 @@ from billsight.sources.month_folders import PARTITION, current_months, read_mont
 INVALID_PERIOD = "invalid"
 
 TABLE_SCHEMA = T.StructType([*BILLS.fields, T.StructField(PARTITION, T.StringType())])
+QUARANTINE_SCHEMA = T.StructType([*BILLS.fields, T.StructField("reason", T.StringType())])
+
 # Rows that one task merges and writes as one file of a month, some 100 MB in memory.
 ROWS_PER_FILE = 250_000
 
-QUARANTINE_SCHEMA = T.StructType([*BILLS.fields, T.StructField("reason", T.StringType())])
-
 
 def period_of(month_col: Column) -> Column:
     return F.when(is_valid_month(month_col), month_col).otherwise(F.lit(INVALID_PERIOD))
@@ -111,7 +111,8 @@ def merged_months(rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFr
 
     Whole rows are wide, so they are shuffled once for both the merge and the
     write: all versions of a bill go to one task, and a task holds one part of
-    one month. A small job counts the rows of each month first.
+    one month. A small job counts the rows of each month first. The versions of a
+    bill are read one after the other, so many of them need no more memory.
     """
     rows = _partitioned(rows)
     parts = {r[0]: -(-r[1] // rows_per_file) for r in rows.groupBy(PARTITION).count().collect()}
