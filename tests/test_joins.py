@@ -69,3 +69,27 @@ def test_stored_pairs_of_a_hot_area_stay_small(spark, tmp_path):
     assert stored.count() == stored.distinct().count() == 2999**2
     # Less than half a byte a pair, where two plain ids take 16.
     assert sum(f.stat().st_size for f in (tmp_path / "pairs").glob("*.parquet")) < 2999**2 / 2
+
+
+def test_rows_copied_to_the_grid_grow_with_the_tables(spark, monkeypatch):
+    monkeypatch.setattr(joins, "GRID_TASKS", 40)
+    copied = []
+    for rows in (2_000, 8_000):
+        acts = spark.range(0, rows).select(F.col("id").alias("activity_id"), F.lit("hot").alias("Area_Cd"))
+        bills = spark.range(0, rows).select(F.col("id").alias("bill_id"), F.lit("hot").alias("AREA"))
+        layouts = []
+        monkeypatch.setattr(joins, "_join_grid", lambda a, b, cells, *_: layouts.append(cells.first()) or a.crossJoin(b))
+        joins.join_area(acts, bills, pairs_per_task=20_000)
+        copied.append(rows * (layouts[0]["_parts_a"] + layouts[0]["_parts_b"]))
+    assert copied[1] <= 1.2 * 4 * copied[0]
+    monkeypatch.undo()
+    monkeypatch.setattr(joins, "GRID_TASKS", 3)
+    pairs = joins.join_area(acts.limit(900), bills.limit(700), pairs_per_task=10_000)
+    assert pairs.count() == pairs.distinct().count() == 900 * 700
+
+
+def test_cells_stay_small_enough_for_memory():
+    # A cell of 2 million activities of 1 KB would hold 2 GB.
+    tasks = joins._grid_tasks(8, 10**15, 10**8, 10**11)
+    assert (10**15 / tasks) ** 0.5 * 1000 <= joins.HELD_BYTES
+    assert joins._grid_tasks(8, 10**10, 10**6, 10**8) == joins.GRID_TASKS
