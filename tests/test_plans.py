@@ -5,7 +5,10 @@ from __future__ import annotations
 import contextlib
 import io
 
+from billsight.operators import detail as detail_ops
+from billsight.operators.filters import ReportFilters
 from billsight.plans import detail, options, summaries
+from billsight.schema import ACTIVITIES, BILLS
 
 
 def _plan(df) -> str:
@@ -93,3 +96,11 @@ def test_no_report_runs_python_or_a_cartesian_product(spark, data_root):
         plan = _plan(job(spark, data_dir))
         for marker in ("EvalPython", "FlatMapGroupsInPandas", "MapInPandas", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert marker not in plan, (job.__name__, marker)
+
+
+def test_detail_rows_join_only_the_bill_columns_they_show(spark, monkeypatch):
+    joined, join_area = [], detail_ops.join_area
+    monkeypatch.setattr(detail_ops, "join_area", lambda acts, bills: joined.append(bills.columns) or join_area(acts, bills))
+    rows = detail_ops.detail_rows(spark.createDataFrame([], ACTIVITIES), spark.createDataFrame([], BILLS), ReportFilters.of("202406"))
+    assert joined == [["AREA", *detail_ops.BILL_DETAIL_COLUMNS]]
+    assert rows.columns == [*ACTIVITIES.fieldNames(), *detail_ops.BILL_DETAIL_COLUMNS]
