@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+from decimal import Decimal
 
 from billsight.operators import detail as detail_ops
 from billsight.operators.filters import ReportFilters
 from billsight.plans import detail, options, summaries
 from billsight.schema import ACTIVITIES, BILLS
+from billsight.sources.tables import read_report_tables
 
 
 def _plan(df) -> str:
@@ -104,3 +106,19 @@ def test_detail_rows_join_only_the_bill_columns_they_show(spark, monkeypatch):
     rows = detail_ops.detail_rows(spark.createDataFrame([], ACTIVITIES), spark.createDataFrame([], BILLS), ReportFilters.of("202406"))
     assert joined == [["AREA", *detail_ops.BILL_DETAIL_COLUMNS]]
     assert rows.columns == [*ACTIVITIES.fieldNames(), *detail_ops.BILL_DETAIL_COLUMNS]
+
+
+def test_chosen_columns_alone_are_joined(spark, monkeypatch, tmp_path):
+    activity = {"activity_id": 1, "Area_Cd": "a1", "SubZone_Cd": "s1", "Account_ID": "77", "Description": "Leak at the meter"}
+    bills = [{"bill_id": n, "AREA": "a1", "Billing_Month": "202406", "GST": Decimal(n)} for n in (0, 5)]
+    spark.createDataFrame([activity], ACTIVITIES).write.parquet(str(tmp_path / "field_activities.parquet"))
+    spark.createDataFrame(bills, BILLS).write.parquet(str(tmp_path / "gas_bills.parquet"))
+    joined, join_area = [], detail_ops.join_area
+    monkeypatch.setattr(detail_ops, "join_area", lambda a, b, **k: joined.append((a.columns, b.columns)) or join_area(a, b, **k))
+    chosen = detail.detail_columns(spark, str(tmp_path), subzone="s1", labels=("GST", "Account ID"))
+    assert joined == [(["activity_id", "_key_a", "Account_ID"], ["bill_id", "_key_b", "GST"])]
+    assert sorted(map(tuple, chosen.collect())) == [("77", ""), ("77", "5.00")]
+    # A search still looks at the cells that are not chosen.
+    tables = read_report_tables(spark, str(tmp_path))
+    found = detail_ops.display_pairs(*tables, ReportFilters.of("202406"), "leak", labels=["GST"])
+    assert sorted(map(tuple, found.collect())) == [(1, 0, ""), (1, 5, "5.00")]
